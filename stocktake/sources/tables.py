@@ -17,9 +17,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructTy
     return spark.read.schema(schema or TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a stream of files, with its declared schema."""
+    """Read table ``name`` as a stream of Parquet files with its declared
+    schema. A table stored as a folder is watched for new files; a table
+    stored as one file is read through its folder with a file-name filter."""
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
