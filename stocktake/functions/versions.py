@@ -80,3 +80,50 @@ def version_direction(old: Column, new: Column) -> Column:
         .when(a > b, F.lit("down"))
         .otherwise(F.lit("same"))
     )
+
+
+def with_version_order(df, a: str, b: str, prefix: str = "_v"):
+    """Add the padded numeric parts of columns ``a`` and ``b`` once, as
+    ``{prefix}a``/``{prefix}b``, plus their suffixes, so the comparisons that
+    follow reuse them instead of re-running the regular expressions."""
+    df = df.withColumn(f"{prefix}pa", numeric_parts(F.col(a))).withColumn(f"{prefix}pb", numeric_parts(F.col(b)))
+    pa, pb = _padded(F.col(f"{prefix}pa"), F.col(f"{prefix}pb"))
+    return (
+        df.withColumn(f"{prefix}a", pa)
+        .withColumn(f"{prefix}b", pb)
+        .withColumn(f"{prefix}sa", suffix(F.col(a)))
+        .withColumn(f"{prefix}sb", suffix(F.col(b)))
+        .drop(f"{prefix}pa", f"{prefix}pb")
+    )
+
+
+def with_version_status(df, current: str, latest: str, out: str = "status"):
+    """``df`` with ``out`` = ``version_status(current, latest)``, computing the
+    numeric parts once per row."""
+    c, l = F.col(current), F.col(latest)
+    d = with_version_order(df, current, latest)
+    status = (
+        F.when((c == NOT_FOUND) | (l == NOT_FOUND), F.lit("unknown"))
+        .when(c == l, F.lit("equal"))
+        .when(~has_leading_digit(c) | ~has_leading_digit(l), F.lit("outdated"))
+        .when(F.col("_va") < F.col("_vb"), F.lit("outdated"))
+        .when(F.col("_va") > F.col("_vb"), F.lit("equal"))
+        .when(F.col("_vsa") == F.col("_vsb"), F.lit("equal"))
+        .otherwise(F.lit("outdated"))
+    )
+    return d.withColumn(out, status).drop("_va", "_vb", "_vsa", "_vsb")
+
+
+def with_version_direction(df, old: str, new: str, out: str = "direction"):
+    """``df`` with ``out`` = ``version_direction(old, new)``, computing the
+    numeric parts once per row."""
+    o, n = F.col(old), F.col(new)
+    d = with_version_order(df, old, new)
+    direction = (
+        F.when(o.isNull() | n.isNull(), F.lit(None).cast("string"))
+        .when(~has_leading_digit(o) | ~has_leading_digit(n), F.lit(None).cast("string"))
+        .when(F.col("_va") < F.col("_vb"), F.lit("up"))
+        .when(F.col("_va") > F.col("_vb"), F.lit("down"))
+        .otherwise(F.lit("same"))
+    )
+    return d.withColumn(out, direction).drop("_va", "_vb", "_vsa", "_vsb")

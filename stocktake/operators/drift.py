@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.functions.timecalc import DAY, floor_div, revision_age
-from stocktake.functions.versions import NO_LOCK, NOT_FOUND, version_status
+from stocktake.functions.versions import NO_LOCK, NOT_FOUND, with_version_status
 from stocktake.operators.ordered import group_previous
-from stocktake.sources.locks import lock_fields
+from stocktake.sources.locks import with_lock_fields
 from stocktake.sources.watchlists import watch_fields
 
 AS_OF = 1706745600  # 2024-02-01T00:00:00Z, the reference time of the reports
@@ -45,60 +45,50 @@ def distinct_captures(configs: DataFrame) -> DataFrame:
 
 def capture_locks(captures: DataFrame) -> DataFrame:
     """Captures with their lock fields: branch, locked_rev, last_modified."""
-    return captures.select(
-        "env_id", "captured_at", "platform", lock_fields(F.col("lock_doc")).alias("l")
-    ).select("env_id", "captured_at", "platform", "l.branch", "l.locked_rev", "l.last_modified")
+    return with_lock_fields(captures.select("env_id", "captured_at", "platform", "lock_doc"))
 
 
 def watch_entries(captures: DataFrame) -> DataFrame:
     """One row per valid watchlist entry of each capture, with the capture's
     lock fields. Invalid or null watchlists give no rows."""
     parsed = captures.select(
-        "env_id",
-        "captured_at",
-        "platform",
-        lock_fields(F.col("lock_doc")).alias("l"),
-        watch_fields(F.col("watch_doc")).alias("w"),
+        "env_id", "captured_at", "platform", "lock_doc", watch_fields(F.col("watch_doc")).alias("w")
     ).filter(F.col("w.error").isNull() & F.col("w.packages").isNotNull())
-    return parsed.select(
-        "env_id",
-        "captured_at",
-        "platform",
-        "l.branch",
-        "l.locked_rev",
-        "l.last_modified",
-        F.posexplode("w.packages").alias("pos", "package"),
+    exploded = parsed.select(
+        "env_id", "captured_at", "platform", "lock_doc", F.posexplode("w.packages").alias("pos", "package")
     )
+    return with_lock_fields(exploded)
 
 
-def _lookup(entries: DataFrame, table: DataFrame, ref_col: str, prefix: str) -> DataFrame:
-    """Left-join ``table`` (KEY + version [+ from_cache]) on (ref_col, platform, package)."""
-    extra = [F.col("from_cache").alias(f"{prefix}_cached")] if "from_cache" in table.columns else []
-    side = table.select(
-        F.col("ref").alias(ref_col), "platform", "package", F.col("version").alias(f"{prefix}_version"), *extra
-    )
+def _lookup(entries: DataFrame, table: DataFrame, ref_col: str, out: str) -> DataFrame:
+    """Left-join ``table`` (KEY + version) on (ref_col, platform, package),
+    adding its version as ``out``."""
+    side = table.select(F.col("ref").alias(ref_col), "platform", "package", F.col("version").alias(out))
     return entries.join(side, [ref_col, "platform", "package"], "left")
 
 
-def compare_entries(entries: DataFrame, versions: DataFrame) -> DataFrame:
+def compare_entries(entries: DataFrame, catalog: DataFrame, fresh: DataFrame | None = None) -> DataFrame:
     """Attach current and latest versions to watch entries and classify them.
 
-    ``versions`` has KEY and ``version`` (and optionally ``from_cache``).
-    ``current`` is ``no lock`` without a locked revision; a missing version
-    is ``not found``.
+    ``catalog`` and the optional ``fresh`` cache rows have KEY and
+    ``version``; a fresh cache row wins over the catalog and sets the
+    ``*_cached`` flag. ``current`` is ``no lock`` without a locked revision; a
+    missing version is ``not found``. The two lookups of the current key run
+    back to back, so they share one shuffle of the entries, as do the two of
+    the latest key.
     """
-    e = _lookup(entries, versions, "locked_rev", "cur")
-    e = _lookup(e, versions, "branch", "lat")
-    current = F.when(F.col("locked_rev").isNull(), F.lit(NO_LOCK)).otherwise(
-        F.coalesce(F.col("cur_version"), F.lit(NOT_FOUND))
-    )
-    latest = F.coalesce(F.col("lat_version"), F.lit(NOT_FOUND))
-    out = e.withColumn("current", current).withColumn("latest", latest)
-    out = out.withColumn("status", version_status(F.col("current"), F.col("latest")))
-    if "cur_cached" in out.columns:
-        cached = lambda c: F.coalesce(F.col(c), F.lit(False))
-        out = out.withColumn("current_cached", F.when(F.col("locked_rev").isNull(), F.lit(False)).otherwise(cached("cur_cached")))
-        out = out.withColumn("latest_cached", cached("lat_cached"))
+    e = entries
+    for ref_col, p in (("locked_rev", "cur"), ("branch", "lat")):
+        if fresh is not None:
+            e = _lookup(e, fresh, ref_col, f"{p}_fresh")
+        e = _lookup(e, catalog, ref_col, f"{p}_cat")
+    pick = lambda p: F.coalesce(F.col(f"{p}_fresh"), F.col(f"{p}_cat")) if fresh is not None else F.col(f"{p}_cat")
+    current = F.when(F.col("locked_rev").isNull(), F.lit(NO_LOCK)).otherwise(F.coalesce(pick("cur"), F.lit(NOT_FOUND)))
+    out = e.withColumn("current", current).withColumn("latest", F.coalesce(pick("lat"), F.lit(NOT_FOUND)))
+    out = with_version_status(out, "current", "latest")
+    if fresh is not None:
+        out = out.withColumn("current_cached", F.col("locked_rev").isNotNull() & F.col("cur_fresh").isNotNull())
+        out = out.withColumn("latest_cached", F.col("lat_fresh").isNotNull())
     return out
 
 
@@ -149,9 +139,13 @@ def next_cache(cache: DataFrame, resolved: DataFrame, as_of: int = AS_OF, ttl: i
     return fresh.unionByName(new)
 
 
-def cached_drift(entries: DataFrame, resolved: DataFrame, as_of: int = AS_OF) -> DataFrame:
-    """Drift rows using resolved keys, with cache flags and the revision age."""
-    out = compare_entries(entries, resolved.select(*KEY, "version", "from_cache"))
+def fresh_rows(cache: DataFrame, as_of: int = AS_OF, ttl: int = TTL) -> DataFrame:
+    return cache.filter(is_fresh(F.col("fetched_at"), as_of, ttl)).select(*KEY, "version")
+
+
+def cached_drift(entries: DataFrame, catalog: DataFrame, cache: DataFrame, as_of: int = AS_OF, ttl: int = TTL) -> DataFrame:
+    """Drift rows using the lookup cache, with cache flags and the revision age."""
+    out = compare_entries(entries, catalog.select(*KEY, "version"), fresh_rows(cache, as_of, ttl))
     return out.select(
         *DRIFT_COLUMNS, "current_cached", "latest_cached", revision_age(F.col("last_modified"), as_of).alias("revision_age")
     )
@@ -294,10 +288,6 @@ def catalog_diff(catalog: DataFrame, ref_a: str, ref_b: str) -> DataFrame:
         .when(F.col("new_version").isNull(), F.lit("removed"))
         .otherwise(F.lit("upgraded"))
     )
-    status = F.when(
-        F.col("old_version").isNotNull() & F.col("new_version").isNotNull(),
-        version_status(F.col("old_version"), F.col("new_version")),
-    )
-    return j.filter(~F.col("old_version").eqNullSafe(F.col("new_version"))).select(
-        "platform", "package", "old_version", "new_version", change.alias("change"), status.alias("status")
-    )
+    j = with_version_status(j.filter(~F.col("old_version").eqNullSafe(F.col("new_version"))), "old_version", "new_version", "_status")
+    status = F.when(F.col("old_version").isNotNull() & F.col("new_version").isNotNull(), F.col("_status"))
+    return j.select("platform", "package", "old_version", "new_version", change.alias("change"), status.alias("status"))

@@ -45,8 +45,9 @@ def _resolved(spark: SparkSession, tables_dir: str, as_of: int, ttl: int) -> tup
 
 def cached_drift_rows(spark: SparkSession, tables_dir: str, as_of: int = D.AS_OF, ttl: int = D.TTL) -> DataFrame:
     """Drift rows using the lookup cache (not persisted)."""
-    entries, _, resolved = _resolved(spark, tables_dir, as_of, ttl)
-    return D.cached_drift(entries, resolved, as_of)
+    entries = D.watch_entries(_latest(spark, tables_dir))
+    cache = read_table(spark, tables_dir, "version_cache")
+    return D.cached_drift(entries, read_table(spark, tables_dir, "pkg_catalog"), cache, as_of, ttl)
 
 
 def run_refresh_version_cache(
@@ -89,6 +90,7 @@ def run_env_health_check(
     """The whole drift job. Writes, under ``out_dir``:
 
     - ``invalid_watchlists``: environments whose newest watchlist is invalid, with the error;
+    - ``entries``: one row per valid watchlist entry, with the lock fields;
     - ``version_cache``: the next lookup cache;
     - ``drift``: one row per watch entry with current, latest, status and cache flags;
     - ``summary``: per-environment counts and hit rate;
@@ -102,13 +104,13 @@ def run_env_health_check(
     load_watchlists(latest.select("env_id", "watch_doc")).filter(F.col("error").isNotNull()).select(
         "env_id", "error"
     ).write.mode("errorifexists").parquet(f"{out}/invalid_watchlists")
-    entries = D.watch_entries(latest)
+    D.watch_entries(latest).write.mode("errorifexists").parquet(f"{out}/entries")
+    entries = spark.read.parquet(f"{out}/entries")
     cache = read_table(spark, tables_dir, "version_cache")
-    resolved = D.resolve_keys(D.needed_keys(entries), cache, read_table(spark, tables_dir, "pkg_catalog"), as_of, ttl)
-    resolved.write.mode("errorifexists").parquet(f"{out}/resolved")
-    resolved = spark.read.parquet(f"{out}/resolved")
+    catalog = read_table(spark, tables_dir, "pkg_catalog")
+    resolved = D.resolve_keys(D.needed_keys(entries), cache, catalog, as_of, ttl)
     D.next_cache(cache, resolved, as_of, ttl).write.mode("errorifexists").parquet(f"{out}/version_cache")
-    D.cached_drift(entries, resolved, as_of).write.mode("errorifexists").parquet(f"{out}/drift")
+    D.cached_drift(entries, catalog, cache, as_of, ttl).write.mode("errorifexists").parquet(f"{out}/drift")
     drift = spark.read.parquet(f"{out}/drift")
     D.drift_summary(drift).write.mode("errorifexists").parquet(f"{out}/summary")
     write_reports(D.drift_report(drift), f"{out}/reports")

@@ -42,7 +42,24 @@ def lock_fields(doc: Column, node: str = "nixpkgs") -> Column:
     )
 
 
+def lock_fields_of(v: Column, node: str = "nixpkgs") -> Column:
+    """Like ``lock_fields`` for a document already parsed to a VARIANT."""
+    base = f"$.locks.nodes.{node}.locked"
+    return F.struct(
+        branch_from_url(json_get(v, f"{base}.url", "string")).alias("branch"),
+        json_get(v, f"{base}.rev", "string").alias("locked_rev"),
+        json_get(v, f"{base}.lastModified", "bigint").alias("last_modified"),
+    )
+
+
+def with_lock_fields(docs: DataFrame, doc_col: str = "lock_doc", node: str = "nixpkgs") -> DataFrame:
+    """Replace ``doc_col`` with ``branch``, ``locked_rev`` and ``last_modified``,
+    parsing each document once."""
+    keep = [c for c in docs.columns if c != doc_col]
+    parsed = docs.select(*keep, parse_json(F.col(doc_col)).alias("_v"))
+    return parsed.select(*keep, lock_fields_of(F.col("_v"), node).alias("_lock")).select(*keep, "_lock.*")
+
+
 def extract_locks(docs: DataFrame, doc_col: str = "lock_doc", node: str = "nixpkgs") -> DataFrame:
     """Replace ``doc_col`` with ``branch``, ``locked_rev`` and ``last_modified``."""
-    keep = [c for c in docs.columns if c != doc_col]
-    return docs.select(*keep, lock_fields(F.col(doc_col), node).alias("_lock")).select(*keep, "_lock.*")
+    return with_lock_fields(docs, doc_col, node)
