@@ -14,6 +14,10 @@ LARGE_FILES = """
 SELECT DISTINCT path, root, size FROM file_listing WHERE kind = 'file' AND size > 50000000
 """
 
+EMPTY_FILES = """
+SELECT DISTINCT path, root FROM file_listing WHERE kind = 'file' AND size = 0
+"""
+
 FIND_REPOS = r"""
 SELECT DISTINCT regexp_replace(path, '/\.git$', '') AS repo, root FROM file_listing
 WHERE kind = 'dir' AND ends_with(path, '/.git')
@@ -102,6 +106,7 @@ FROM c
 ORACLES = {
     "exclude_paths": EXCLUDE_PATHS,
     "large_files": LARGE_FILES,
+    "empty_files": EMPTY_FILES,
     "find_repos": FIND_REPOS,
     "usage_by_child": USAGE_BY_CHILD,
     "directory_sizes": DIRECTORY_SIZES,
