@@ -7,9 +7,9 @@ together with their count, so numbers of any width compare exactly: a longer
 digit string is larger, equal lengths compare as text. Shorter lists are padded
 with zeros before comparing.
 
-This is deliberately not SemVer: a version ahead of the reference counts as
-``equal``, and differing suffixes on equal numbers count as ``outdated`` in
-either direction.
+This is deliberately not SemVer: a version ahead of the one it is compared
+with counts as ``equal``, and differing suffixes on equal numbers count as
+``outdated`` in either direction.
 """
 
 from __future__ import annotations
@@ -45,8 +45,7 @@ def suffix(v: Column) -> Column:
 def _padded(a: Column, b: Column) -> tuple[Column, Column]:
     zero = F.struct(F.lit(0).alias("w"), F.lit("").alias("d"))
     n = F.greatest(F.size(a), F.size(b))
-    pad = lambda x: F.concat(x, F.array_repeat(zero, n - F.size(x)))
-    return pad(a), pad(b)
+    return tuple(F.concat(x, F.array_repeat(zero, n - F.size(x))) for x in (a, b))
 
 
 def version_status(current: Column, latest: Column) -> Column:

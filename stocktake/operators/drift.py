@@ -82,7 +82,10 @@ def compare_entries(entries: DataFrame, catalog: DataFrame, fresh: DataFrame | N
         if fresh is not None:
             e = _lookup(e, fresh, ref_col, f"{p}_fresh")
         e = _lookup(e, catalog, ref_col, f"{p}_cat")
-    pick = lambda p: F.coalesce(F.col(f"{p}_fresh"), F.col(f"{p}_cat")) if fresh is not None else F.col(f"{p}_cat")
+
+    def pick(p: str) -> Column:
+        return F.coalesce(F.col(f"{p}_fresh"), F.col(f"{p}_cat")) if fresh is not None else F.col(f"{p}_cat")
+
     current = F.when(F.col("locked_rev").isNull(), F.lit(NO_LOCK)).otherwise(F.coalesce(pick("cur"), F.lit(NOT_FOUND)))
     out = e.withColumn("current", current).withColumn("latest", F.coalesce(pick("lat"), F.lit(NOT_FOUND)))
     out = with_version_status(out, "current", "latest")
@@ -251,7 +254,10 @@ def lock_updates(locks: DataFrame) -> DataFrame:
     back; null when a timestamp is missing or zero)."""
     prev = group_previous(locks, ["env_id"], ["captured_at"], ["captured_at", "locked_rev", "last_modified"])
     changed = F.col("prev_captured_at").isNotNull() & ~F.col("prev_locked_rev").eqNullSafe(F.col("locked_rev"))
-    known = lambda c: F.col(c).isNotNull() & (F.col(c) != 0)
+
+    def known(c: str) -> Column:
+        return F.col(c).isNotNull() & (F.col(c) != 0)
+
     days = F.when(known("prev_last_modified") & known("last_modified"), floor_div(F.col("last_modified") - F.col("prev_last_modified"), DAY))
     return prev.filter(changed).select(
         "env_id",

@@ -137,7 +137,7 @@ def _bin_dirs(listing: DataFrame) -> DataFrame:
 def executables(listing: DataFrame) -> DataFrame:
     """Executable files and symlinks directly inside a ``bin`` or
     ``.local/bin`` directory: (root, dir, name, path)."""
-    cand = listing.filter(F.col("kind").isin("file", "symlink") & (F.col("is_executable") == True))  # noqa: E712
+    cand = listing.filter(F.col("kind").isin("file", "symlink") & F.coalesce(F.col("is_executable"), F.lit(False)))
     cand = cand.select("path", "root", parent(F.col("path")).alias("dir"), basename(F.col("path")).alias("name"))
     return cand.join(_bin_dirs(listing), "dir", "left_semi")
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.functions.paths import has_segment
+from stocktake.functions.sketches import approx_distinct
 from stocktake.functions.text import nonempty_line_count
 from stocktake.functions.timecalc import whole_hours_since
 from stocktake.operators.files import LARGE_BYTES, files_in_repos, large_files
@@ -140,9 +141,11 @@ def bump(tag: Column, release_type: str) -> Column:
     always with a leading ``v``. A tag that does not start with three
     integers gives the first version of that type (``v0.1.0`` for an unknown
     type)."""
-    part = lambda i: F.regexp_extract(tag, _TAG, i).cast("decimal(38,0)")
-    major, minor, patch = part(1), part(2), part(3)
-    s = lambda c: c.cast("string")
+    major, minor, patch = (F.regexp_extract(tag, _TAG, i).cast("decimal(38,0)") for i in (1, 2, 3))
+
+    def s(c: Column) -> Column:
+        return c.cast("string")
+
     if release_type == "major":
         nxt = F.concat(F.lit("v"), s(major + 1), F.lit(".0.0"))
     elif release_type == "patch":
@@ -195,12 +198,12 @@ def commit_activity_daily(log: DataFrame) -> DataFrame:
     return per_author.groupBy("repo", "day").agg(F.sum("n").alias("commits"), F.count("author").alias("authors"))
 
 
-def approx_distinct_authors(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per repository: exact distinct commits and a HyperLogLog++ estimate of
-    distinct authors."""
+def approx_distinct_authors(log: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per repository: exact distinct commits and an HLL sketch estimate of
+    distinct authors (see ``functions.sketches.approx_distinct``)."""
     c = distinct_commits(log, "author")
     return c.groupBy("repo").agg(
-        F.count(F.lit(1)).alias("commits"), F.approx_count_distinct("author", rsd).alias("approx_authors")
+        F.count(F.lit(1)).alias("commits"), approx_distinct(F.col("author"), lg_k).alias("approx_authors")
     )
 
 

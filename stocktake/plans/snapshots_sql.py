@@ -6,12 +6,18 @@ def numeric_order(a: str, b: str) -> tuple[str, str]:
     """SQL lists of (width, digits) for the leading integers of versions ``a``
     and ``b``, padded with zeros to the same length, so that list order is
     numeric order at any width."""
-    parts = lambda v: (
-        f"list_transform(string_split(regexp_extract({v}, '^([0-9]+(\\.[0-9]+)*)', 1), '.'), "
-        "lambda p: {'w': length(ltrim(p, '0')), 'd': ltrim(p, '0')})"
-    )
+
+    def parts(v: str) -> str:
+        return (
+            f"list_transform(string_split(regexp_extract({v}, '^([0-9]+(\\.[0-9]+)*)', 1), '.'), "
+            "lambda p: {'w': length(ltrim(p, '0')), 'd': ltrim(p, '0')})"
+        )
+
     n = f"greatest(len({parts(a)}), len({parts(b)}))"
-    pad = lambda v: f"list_concat({parts(v)}, list_transform(range({n} - len({parts(v)})), lambda x: {{'w': 0, 'd': ''}}))"
+
+    def pad(v: str) -> str:
+        return f"list_concat({parts(v)}, list_transform(range({n} - len({parts(v)})), lambda x: {{'w': 0, 'd': ''}}))"
+
     return pad(a), pad(b)
 
 
@@ -26,7 +32,10 @@ def direction(a: str, b: str) -> str:
 
 def status(cur: str, lat: str) -> str:
     pa, pb = numeric_order(cur, lat)
-    suffix = lambda v: f"regexp_extract({v}, '^([0-9]+(\\.[0-9]+)*)((?s).*)$', 3)"
+
+    def suffix(v: str) -> str:
+        return f"regexp_extract({v}, '^([0-9]+(\\.[0-9]+)*)((?s).*)$', 3)"
+
     return (
         f"CASE WHEN {cur} = 'not found' OR {lat} = 'not found' THEN 'unknown' WHEN {cur} = {lat} THEN 'equal' "
         f"WHEN NOT regexp_matches({cur}, '^[0-9]') OR NOT regexp_matches({lat}, '^[0-9]') THEN 'outdated' "
