@@ -9,6 +9,7 @@ folder when the setting is missing.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -42,15 +43,34 @@ JOB_CONF = {
 }
 
 
+_PACKAGE_PARENT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 def use_utc(spark: SparkSession) -> SparkSession:
     """Apply the session settings every job relies on (UTC time zone,
-    lenient JSON keys)."""
+    lenient JSON keys) and make the library importable by local Python
+    workers."""
     for key, value in JOB_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    _share_package_path(spark)
     return spark
 
 
+def _share_package_path(spark: SparkSession) -> None:
+    """Python steps inside tasks unpickle functions of this package. Workers
+    of a local session run on this machine, so they get the folder holding
+    the package on their path, whatever their working directory. On a
+    cluster the package is shipped with the application instead (an
+    installed wheel or ``--py-files``)."""
+    if not _is_local(spark):
+        return
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if _PACKAGE_PARENT not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([_PACKAGE_PARENT, *paths])
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
