@@ -46,12 +46,16 @@ def _check(doc: str | None) -> tuple[list[str] | None, str | None]:
     return packages, None
 
 
-@F.pandas_udf(WATCH_TYPE)
-def _parse_watch(docs: pd.Series) -> pd.DataFrame:
+def _parse_batch(docs: pd.Series) -> pd.DataFrame:
     checked = [_check(d) for d in docs]
     return pd.DataFrame({"packages": [p for p, _ in checked], "error": [e for _, e in checked]})
 
 
+# Flagged non-deterministic only so the optimizer never copies the call into a
+# filter and a projection above it: each document is parsed once.
+_parse_watch = F.pandas_udf(_parse_batch, WATCH_TYPE).asNondeterministic()
+
+
 def watch_fields(doc: Column) -> Column:
     """struct(packages, error) of a watchlist document; both null when the
     document is null."""
