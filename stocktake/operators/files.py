@@ -187,11 +187,16 @@ def validate_listing(listing: DataFrame) -> DataFrame:
     kind, outside its root, missing size, and another distinct row with the
     same path; null for clean rows."""
     rows = listing.distinct()
-    dup = F.count(F.lit(1)).over(Window.partitionBy("path")) > 1
+    # Rows per path come from a map-side combined count joined back, not a
+    # window, so a path repeated by a large share of the rows is not gathered
+    # into one task.
+    per_path = rows.groupBy(F.col("path").alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
+    rows = rows.join(per_path, rows["path"].eqNullSafe(per_path["_p"]), "left")
+    dup = F.col("_n") > 1
     reason = (
         F.when(~F.coalesce(F.col("kind").isin("file", "dir", "symlink"), F.lit(False)), F.lit("bad kind"))
         .when(~F.coalesce((F.col("path") == F.col("root")) | is_under(F.col("path"), F.col("root")), F.lit(False)), F.lit("outside root"))
         .when(F.col("size").isNull(), F.lit("missing size"))
         .when(dup, F.lit("duplicate path"))
     )
-    return rows.withColumn("reason", reason)
+    return rows.withColumn("reason", reason).drop("_p", "_n")
