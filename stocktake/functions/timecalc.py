@@ -38,3 +38,8 @@ def revision_age(last_modified: Column, as_of: int) -> Column:
 def whole_hours_since(ts: Column, as_of: int) -> Column:
     """Whole hours from ``ts`` to ``as_of``, floored, at microsecond precision."""
     return floor_div(F.lit(as_of * 1_000_000) - F.unix_micros(ts), HOUR * 1_000_000)
+
+
+def whole_days_since(ts: Column, as_of: int) -> Column:
+    """Whole days from ``ts`` to ``as_of``, floored, at microsecond precision."""
+    return floor_div(F.lit(as_of * 1_000_000) - F.unix_micros(ts), DAY * 1_000_000)

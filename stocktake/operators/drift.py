@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktake.functions.timecalc import DAY, floor_div, revision_age
+from stocktake.functions.timecalc import DAY, floor_div, revision_age, whole_days_since
 from stocktake.functions.versions import NO_LOCK, NOT_FOUND, with_version_status
 from stocktake.operators.ordered import group_previous
 from stocktake.sources.locks import with_lock_fields
@@ -248,6 +248,17 @@ def drift_trend(drift_with_time: DataFrame) -> DataFrame:
     return per_env.groupBy("month", "status").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("envs"))
 
 
+def stale_environments(locks: DataFrame, as_of: int = AS_OF, max_age_days: int = 30) -> DataFrame:
+    """Environments whose newest capture is at least ``max_age_days`` whole
+    days old at ``as_of``: their reports describe a package set that may have
+    moved on since. ``locks`` holds one row per environment (its newest
+    capture with the lock fields)."""
+    age = whole_days_since(F.col("captured_at"), as_of)
+    return locks.select("env_id", "captured_at", age.alias("age_days"), "platform", "branch", "locked_rev").filter(
+        F.col("age_days") >= max_age_days
+    )
+
+
 def lock_updates(locks: DataFrame) -> DataFrame:
     """Each change of locked revision between consecutive captures of an
     environment, with the days of updates it brought in (negative for a move

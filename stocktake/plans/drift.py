@@ -142,6 +142,14 @@ def run_lock_update_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.lock_updates(D.capture_locks(captures))
 
 
+def run_stale_environments(
+    spark: SparkSession, tables_dir: str, as_of: int = D.AS_OF, max_age_days: int = 30
+) -> DataFrame:
+    """Environments not captured for ``max_age_days`` days or more, with the
+    branch and revision they were last seen on."""
+    return D.stale_environments(D.capture_locks(_latest(spark, tables_dir)), as_of, max_age_days)
+
+
 def run_lookup_cache_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.cache_health(read_table(spark, tables_dir, "version_cache"), read_table(spark, tables_dir, "pkg_catalog"))
 

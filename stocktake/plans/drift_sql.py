@@ -62,6 +62,10 @@ SELECT platform, package, old_version, new_version,
        CASE WHEN old_version IS NOT NULL AND new_version IS NOT NULL THEN {status('old_version', 'new_version')} END AS status
 FROM j WHERE old_version IS DISTINCT FROM new_version"""
 
+STALE_ENVIRONMENTS = f"""WITH {_LATEST}, {_fields('latest')},
+a AS (SELECT *, CAST(floor((CAST(1706745600 AS BIGINT) * 1000000 - epoch_us(captured_at)) / 86400000000) AS BIGINT) AS age_days FROM locks)
+SELECT env_id, captured_at, age_days, platform, branch, locked_rev FROM a WHERE age_days >= 30"""
+
 UPSERT_ENV_STATE = f"WITH {_LATEST} SELECT env_id, captured_at, platform, lock_doc, watch_doc FROM latest"
 
 ORACLES = {
@@ -71,4 +75,5 @@ ORACLES = {
     "lookup_cache_health": LOOKUP_CACHE_HEALTH,
     "catalog_revision_diff": CATALOG_REVISION_DIFF,
     "upsert_env_state": UPSERT_ENV_STATE,
+    "stale_environments": STALE_ENVIRONMENTS,
 }

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocktake.functions.text import strip_markup
-from stocktake.functions.timecalc import revision_age, whole_hours_since
+from stocktake.functions.timecalc import revision_age, whole_days_since, whole_hours_since
 from stocktake.functions.versions import version_direction, version_status
 from stocktake.operators import drift as D
 from stocktake.operators import files as FI
@@ -71,6 +71,19 @@ def test_whole_hours(spark):
     assert [r.h for r in df.select(whole_hours_since(F.col("ts"), as_of).alias("h")).collect()] == [0, 1, -1]
 
 
+def test_stale_environment_boundary(spark):
+    as_of = 1706745600
+    day = 86400
+    ts = [dt.datetime.fromtimestamp(as_of - s, UTC) for s in (30 * day, 30 * day - 1, 31 * day + 5, -1)]
+    ts.append(dt.datetime.fromtimestamp(as_of - 30 * day, UTC) + dt.timedelta(microseconds=1))
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(ts)], "env_id long, captured_at timestamp")
+    assert [r.d for r in df.orderBy("env_id").select(whole_days_since(F.col("captured_at"), as_of).alias("d")).collect()] == [30, 29, 31, -1, 29]
+    locks = df.select("env_id", "captured_at", F.lit("x86_64-linux").alias("platform"), F.lit("unstable").alias("branch"),
+                      F.lit(None).cast("string").alias("locked_rev"))
+    got = {r.env_id: r.age_days for r in D.stale_environments(locks, as_of, 30).collect()}
+    assert got == {0: 30, 2: 31}
+
+
 def test_branch_from_lock_url(spark):
     docs = [
         '{"locks":{"nodes":{"nixpkgs":{"locked":{"rev":"r","url":"github:o/r/stable?x=1"}}}}}',
