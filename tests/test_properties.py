@@ -94,3 +94,20 @@ def test_distinct_estimates_within_bound(spark, scale):
         e = ex[r.package]
         assert r.snapshots == e.s
         assert abs(r.approx_versions - e.v) <= max(1 if e.v < 20 else 0, 0.05 * e.v)
+
+
+def test_sketch_estimate_within_bound_on_large_groups(spark):
+    """Groups from a few values up to 400k distinct ones (past the sketch's
+    exact coupon mode), with repeats and nulls."""
+    from stocktake.functions.sketches import approx_distinct
+
+    ids = spark.range(0, 1_200_000, numPartitions=8)
+    g = F.when(F.col("id") % 3 != 0, F.lit("hot")).when(F.col("id") % 9 == 0, F.lit("tiny")).otherwise(F.lit("mid"))
+    v = (F.when(F.col("id") % 9 == 0, F.col("id") % 7)
+         .when(F.col("id") % 11 == 0, F.lit(None))
+         .otherwise(F.floor(F.col("id") / 2))).cast("string")
+    df = ids.select(g.alias("g"), v.alias("v"))
+    got = df.groupBy("g").agg(approx_distinct(F.col("v")).alias("est"), F.countDistinct("v").alias("exact")).collect()
+    assert {r.g for r in got} == {"hot", "mid", "tiny"}
+    for r in got:
+        assert abs(r.est - r.exact) <= max(1 if r.exact < 20 else 0, 0.05 * r.exact), r
