@@ -38,3 +38,14 @@ def test_large_files_pushes_filter_and_prunes(spark, small_dir):
 def test_top_k_is_a_group_limit(spark, small_dir):
     assert "WindowGroupLimit" in _plan(repos.run_recent_commits(spark, small_dir))
     assert "WindowGroupLimit" in _plan(files.run_largest_files_topk(spark, small_dir))
+
+
+@pytest.mark.parametrize("job", [records.run_dedup_history, records.run_resolve_links, repos.run_release_notes,
+                                 drift.run_lock_update_history], ids=lambda j: j.__name__)
+def test_ordered_groups_shuffle_rows_once(spark, small_dir, job):
+    """The balanced per-group helpers range-partition the rows once, before
+    their checkpoint; what follows joins the border table by broadcast and
+    never range-partitions or sort-merge-joins the rows again."""
+    plan = _plan(job(spark, small_dir))
+    assert "rangepartitioning" not in plan
+    assert "BroadcastHashJoin" in plan
