@@ -8,11 +8,11 @@ slice is processed locally with a window over (group, slice), and a small
 table carries what crosses slice borders (row counts, the last row, the next
 value).
 
-The slice-local result is checkpointed to the shared checkpoint folder before
-it is read twice (for the rows and for the per-slice summaries). Both reads
-then see the same slice numbers, even though the range boundaries come from a
+The slice-local result is written to a table in the shared checkpoint
+folder before it is read twice (for the rows and for the per-slice
+summaries). Both reads then see the same slice numbers, even though the range boundaries come from a
 sample whose input order can differ between two computations of the same
-shuffle; the checkpoint also cuts the lineage, so a lost executor never
+shuffle; the written table also cuts the lineage, so a lost executor never
 re-samples. Range partitioning keeps equal sort keys in one slice and adaptive
 execution only merges neighbouring partitions, so slice numbers follow the
 global order.
@@ -31,7 +31,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktake.session import work_dir
+from stocktake.session import fresh_dir
 
 _SLICE = "_slice"
 
@@ -45,14 +45,13 @@ def _sliced(df: DataFrame, group: Sequence[str], order: Sequence[Column]) -> Dat
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` into the session's checkpoint folder, keeping its
-    partitioning."""
+    """Write ``df`` as a Parquet table in a fresh folder under the session's
+    checkpoint folder and read it back: one columnar pass, and the lineage
+    ends there."""
     spark = df.sparkSession
-    folder = work_dir(spark)
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(spark, "slices")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _join_border(local: DataFrame, border: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -44,7 +44,7 @@ def test_top_k_is_a_group_limit(spark, small_dir):
                                  drift.run_lock_update_history], ids=lambda j: j.__name__)
 def test_ordered_groups_shuffle_rows_once(spark, small_dir, job):
     """The balanced per-group helpers range-partition the rows once, before
-    their checkpoint; what follows joins the border table by broadcast and
+    writing the slices; what follows joins the border table by broadcast and
     never range-partitions or sort-merge-joins the rows again."""
     plan = _plan(job(spark, small_dir))
     assert "rangepartitioning" not in plan
