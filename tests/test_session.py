@@ -28,3 +28,19 @@ def test_python_steps_run_outside_the_package_folder():
     )
     assert done.returncode == 0, done.stderr[-2000:]
     assert "rows " in done.stdout
+
+
+def test_command_line_lists_and_runs_a_job(spark, capsys):
+    from stocktake.__main__ import jobs, main
+    from stocktake.plans import drift
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "version_drift" in listed and "stale_environments" in listed and listed == list(jobs())
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="stocktake-cli-"), "drift")
+    assert main(["version_drift", tables, out]) == 0
+    written = spark.read.parquet(out)
+    expected = drift.run_version_drift(spark, tables)
+    assert written.columns == expected.columns
+    assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
