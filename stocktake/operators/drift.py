@@ -48,18 +48,28 @@ def capture_locks(captures: DataFrame) -> DataFrame:
     return with_lock_fields(captures.select("env_id", "captured_at", "platform", "lock_doc"))
 
 
-def watch_entries(captures: DataFrame) -> DataFrame:
-    """One row per valid watchlist entry of each capture, with the capture's
-    lock fields. Invalid or null watchlists give no rows."""
-    parsed = captures.select(
-        "env_id", "captured_at", "platform", "lock_doc", watch_fields(F.col("watch_doc")).alias("w")
-    ).filter(F.col("w.error").isNull() & F.col("w.packages").isNotNull())
-    exploded = parsed.select(
+def parse_watchlists(captures: DataFrame) -> DataFrame:
+    """Captures with their watchlist parsed into ``w`` = struct(packages,
+    error); the raw watchlist is dropped."""
+    return captures.select("env_id", "captured_at", "platform", "lock_doc", watch_fields(F.col("watch_doc")).alias("w"))
+
+
+def entries_of(parsed: DataFrame) -> DataFrame:
+    """One row per valid watchlist entry of parsed captures, with the
+    capture's lock fields. Invalid or null watchlists give no rows."""
+    valid = parsed.filter(F.col("w.error").isNull() & F.col("w.packages").isNotNull())
+    exploded = valid.select(
         "env_id", "captured_at", "platform", "lock_doc", F.posexplode("w.packages").alias("pos", "package")
     )
     return with_lock_fields(exploded)
 
 
+def watch_entries(captures: DataFrame) -> DataFrame:
+    """One row per valid watchlist entry of each capture, with the capture's
+    lock fields. Invalid or null watchlists give no rows."""
+    return entries_of(parse_watchlists(captures))
+
+
 def _lookup(entries: DataFrame, table: DataFrame, ref_col: str, out: str) -> DataFrame:
     """Left-join ``table`` (KEY + version) on (ref_col, platform, package),
     adding its version as ``out``."""

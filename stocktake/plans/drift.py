@@ -89,6 +89,7 @@ def run_env_health_check(
 ) -> DataFrame:
     """The whole drift job. Writes, under ``out_dir``:
 
+    - ``captures``: each environment's newest capture with its parsed watchlist;
     - ``invalid_watchlists``: environments whose newest watchlist is invalid, with the error;
     - ``entries``: one row per valid watchlist entry, with the lock fields;
     - ``version_cache``: the next lookup cache;
@@ -96,15 +97,18 @@ def run_env_health_check(
     - ``summary``: per-environment counts and hit rate;
     - ``reports``: one JSON report per environment.
 
-    The drift table is written once and re-read for the summary and reports,
+    Each newest capture's watchlist is parsed once, into ``captures``, and
+    both the invalid watchlists and the entries are read from there. The
+    drift table is written once and re-read for the summary and reports,
     which cuts the lineage instead of recomputing the joins.
     """
     out = out_dir or fresh_dir(spark, "env_health_check")
-    latest = _latest(spark, tables_dir)
-    load_watchlists(latest.select("env_id", "watch_doc")).filter(F.col("error").isNotNull()).select(
-        "env_id", "error"
-    ).write.mode("errorifexists").parquet(f"{out}/invalid_watchlists")
-    D.watch_entries(latest).write.mode("errorifexists").parquet(f"{out}/entries")
+    D.parse_watchlists(_latest(spark, tables_dir)).write.mode("errorifexists").parquet(f"{out}/captures")
+    parsed = spark.read.parquet(f"{out}/captures")
+    parsed.filter(F.col("w.error").isNotNull()).select("env_id", F.col("w.error").alias("error")).write.mode(
+        "errorifexists"
+    ).parquet(f"{out}/invalid_watchlists")
+    D.entries_of(parsed).write.mode("errorifexists").parquet(f"{out}/entries")
     entries = spark.read.parquet(f"{out}/entries")
     cache = read_table(spark, tables_dir, "version_cache")
     catalog = read_table(spark, tables_dir, "pkg_catalog")
