@@ -111,3 +111,24 @@ def test_sketch_estimate_within_bound_on_large_groups(spark):
     assert {r.g for r in got} == {"hot", "mid", "tiny"}
     for r in got:
         assert abs(r.est - r.exact) <= max(1 if r.exact < 20 else 0, 0.05 * r.exact), r
+
+
+def test_row_number_after_a_shuffle_with_many_slices(spark):
+    """Input that comes out of a shuffle (so rows arrive in no fixed order)
+    with one group holding most rows, cut into many slices: every rank still
+    equals the plain window's."""
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "24")
+        base = spark.range(0, 120_000, numPartitions=12).select(
+            F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise((F.col("id") % 97).cast("string")).alias("g"),
+            (F.col("id") * 7919 % 100_003).alias("t"),
+            "id",
+        )
+        shuffled = base.groupBy("g", "t", "id").count().drop("count")
+        want = shuffled.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(F.desc("t"), "id")))
+        got = group_row_number(shuffled, ["g"], [F.col("t").desc(), F.col("id").asc()], "rn")
+        assert got.select("g", "id", "rn").exceptAll(want.select("g", "id", "rn")).count() == 0
+        assert got.count() == want.count() == 120_000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
