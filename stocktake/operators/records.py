@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.sources.documents import json_get, json_kind, parse_json
@@ -75,6 +75,16 @@ def validate_docs(docs: DataFrame) -> DataFrame:
     """Per document: ``missing body``, ``invalid json``, ``wrong shape`` or
     null. Bookmarks and address lookups must be objects; dictionary answers
     an array or an error object with a ``title`` key."""
+    return docs.select("doc_id", "kind", doc_problem().alias("reason"))
+
+
+def quarantined_docs(docs: DataFrame) -> DataFrame:
+    """The invalid documents, every column kept, with their ``reason``."""
+    return docs.select("*", doc_problem().alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def doc_problem() -> Column:
+    """The problem of a document row (columns ``kind`` and ``body``), or null."""
     v = parse_json(F.col("body"))
     kind = json_kind(v)
     titled = F.coalesce(F.map_contains_key(json_get(v, "$", "map<string,variant>"), "title"), F.lit(False))
@@ -83,9 +93,8 @@ def validate_docs(docs: DataFrame) -> DataFrame:
         .when(F.col("kind") == "dictionary", (kind == "array") | ((kind == "object") & titled))
         .otherwise(F.lit(True))
     )
-    reason = (
+    return (
         F.when(F.col("body").isNull(), F.lit("missing body"))
         .when(v.isNull(), F.lit("invalid json"))
         .when(~shape_ok, F.lit("wrong shape"))
     )
-    return docs.select("doc_id", "kind", reason.alias("reason"))
