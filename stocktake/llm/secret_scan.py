@@ -8,7 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.llm.columns import bound
+from stocktake.llm.columns import bound, by_hash
 
 # Known forms, in the order that spans with one start are listed in.
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -88,10 +88,10 @@ def randomness(token: Column, model: list[float]) -> Column:
 
 
 def training_tokens(docs: DataFrame, rows: int = 500) -> DataFrame:
-    """Labelled tokens from at most ``rows`` documents, those with the smallest
+    """Labelled tokens from ``rows`` documents, those with the smallest
     hash of their id: words of six letters and more are ordinary; digests
     of the ids, written in hexadecimal and in base 64, are random."""
-    sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows)
+    sample = by_hash(docs.select("doc_id", "text"), rows)
     digest = F.sha2(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), 256)
     random = sample.select(F.explode(F.array(digest, F.base64(F.unhex(digest)), F.base64(F.unhex(F.reverse(digest))))).alias("token"), F.lit(True).alias("secret"))
     ordinary = sample.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_-]{6,}"), F.lit(0))).alias("token"), F.lit(False).alias("secret"))
