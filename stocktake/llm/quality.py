@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.llm.arrays import U, mix, texts, words
-from stocktake.llm.columns import by_hash
 
 CONTENT, META = 1 << 16, 256
 _FEATURES = "doc_id long, content binary, meta binary, good boolean"
@@ -164,8 +163,9 @@ def score_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = 2500,
     """
     known = labels.filter("quality IS NOT NULL").groupBy("doc_id").agg((F.min(F.col("quality") - F.coalesce("toxic", F.lit(0))) > 0).alias("good"))
     columns = [c for c in ("doc_id", "text", "source", "lang") if c in docs.columns]
-    mixed = docs.select(columns).join(known, "doc_id", "left")
-    some = by_hash(mixed.filter("good IS NOT NULL"), sample_rows).unionAll(by_hash(mixed.filter("good IS NULL"), sample_rows))
+    ids = docs.filter("doc_id IS NOT NULL").select("doc_id").distinct().join(known, "doc_id", "left")
+    parts = [ids.filter(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) for kind in ("good IS NOT NULL", "good IS NULL")]
+    some = docs.select(columns).join(F.broadcast(parts[0].unionAll(parts[1])), "doc_id")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
