@@ -243,9 +243,9 @@ def nearest_vectors(
     rows = [r["vector"] for r in some.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").collect()]
     widths = [len(r) for r in rows]
     width = max(set(widths), key=lambda w: (widths.count(w), w), default=0)
-    sample = np.array([r for r in rows if len(r) == width], float).reshape(-1, width)
+    sample = np.array([r for r in rows if len(r) == width], float).reshape(widths.count(width), width)
     planes = learn_codes(sample) if len(sample) else np.zeros((width, 8))
-    coded = multi_index(planes, learn_radius(sample, planes, k), k)
+    coded = multi_index(planes, learn_radius(sample, planes, k) if len(sample) else 0, k)
 
     def find(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, data: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
         if data.shape[1] == width:
