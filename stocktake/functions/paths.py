@@ -21,7 +21,7 @@ def parent(path: Column) -> Column:
 def segment_pattern(names: Iterable[str]) -> str:
     """Regex matching a whole path segment equal to one of ``names``."""
     alts = "|".join(re.escape(n) for n in names)
-    return f"(^|/)({alts})(/|$)"
+    return rf"(^|/)({alts})(/|\z)"
 
 
 def has_segment(path: Column, names: Iterable[str]) -> Column:

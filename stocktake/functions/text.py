@@ -15,7 +15,7 @@ def strip_chars(col: Column, chars: str = " \t\r\n") -> Column:
     """Remove leading and trailing characters from ``chars`` (``trim`` only
     removes spaces)."""
     cls = "[" + "".join(_ESCAPES.get(c, re.escape(c)) for c in chars) + "]"
-    return F.regexp_replace(col, f"^{cls}+|{cls}+$", "")
+    return F.regexp_replace(col, rf"^{cls}+|{cls}+\z", "")
 
 
 def strip_markup(col: Column) -> Column:

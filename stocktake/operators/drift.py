@@ -58,10 +58,9 @@ def entries_of(parsed: DataFrame) -> DataFrame:
     """One row per valid watchlist entry of parsed captures, with the
     capture's lock fields. Invalid or null watchlists give no rows."""
     valid = parsed.filter(F.col("w.error").isNull() & F.col("w.packages").isNotNull())
-    exploded = valid.select(
-        "env_id", "captured_at", "platform", "lock_doc", F.posexplode("w.packages").alias("pos", "package")
-    )
-    return with_lock_fields(exploded)
+    # The lock document is parsed once per capture, before its packages become rows.
+    located = with_lock_fields(valid)
+    return located.select(*[c for c in located.columns if c != "w"], F.posexplode("w.packages").alias("pos", "package"))
 
 
 def watch_entries(captures: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from stocktake.sources.documents import json_get, json_kind, parse_json
 
 NO_DEFINITIONS = "No definitions found."
 DROPPED_FIELDS = ("loc", "postal", "readme")
-_DICTIONARY = "array<struct<meanings:array<struct<partOfSpeech:string,definitions:array<struct<definition:string>>>>>>"
+_ENTRY = "struct<meanings:array<struct<partOfSpeech:string,definitions:array<struct<definition:string>>>>>"
 
 
 def latest_per_request(docs: DataFrame, kind: str) -> DataFrame:
@@ -27,11 +27,12 @@ def definitions_text(body, n: int = 3):
     definitions in order; ``No definitions found.`` when there are none."""
     if n < 1:
         raise ValueError("n must be at least 1")
-    entries = F.from_json(body, _DICTIONARY)
+    # Entries are read one by one, so one of another kind does not hide the rest.
+    entries = F.transform(json_get(parse_json(body), "$", "array<variant>"), lambda e: F.from_json(F.to_json(e), _ENTRY))
     empty = F.array().cast("array<struct<pos:string,d:string>>")
     pairs = F.flatten(
         F.transform(
-            F.coalesce(entries, F.array().cast(_DICTIONARY)),
+            F.coalesce(entries, F.array().cast(f"array<{_ENTRY}>")),
             lambda e: F.flatten(
                 F.coalesce(
                     F.transform(

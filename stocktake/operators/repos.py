@@ -129,29 +129,35 @@ def tags(log: DataFrame) -> DataFrame:
     its commit's author time."""
     refs = distinct_commits(log, "authored_at", "refs").select("repo", "authored_at", F.explode("refs").alias("ref"))
     named = refs.filter(F.col("ref").startswith("tag: "))
-    return named.select("repo", F.substring("ref", 6, 1 << 20).alias("tag"), F.col("authored_at").alias("tagged_at")).distinct()
+    return named.select("repo", F.expr("substring(ref, 6)").alias("tag"), F.col("authored_at").alias("tagged_at")).distinct()
 
 
 _TAG = r"^v?([0-9]+)\.([0-9]+)\.([0-9]+)"
 DEFAULT_NEXT = {"major": "v1.0.0", "minor": "v0.1.0", "patch": "v0.0.1"}
 
 
+def _next_number(digits: Column) -> Column:
+    """The number after a whole number written in digits: the last digit that
+    is not 9 rises by one, and the nines behind it become zeros."""
+    kept, nines = F.regexp_extract(digits, "^([0-9]*?)(9*)$", 1), F.regexp_extract(digits, "^([0-9]*?)(9*)$", 2)
+    last = F.coalesce(F.right(kept, F.lit(1)).try_cast("int"), F.lit(0))
+    return F.concat(F.substring(kept, F.lit(1), F.greatest(F.length(kept) - 1, F.lit(0))), (last + 1).cast("string"), F.repeat(F.lit("0"), F.length(nines)))
+
+
 def bump(tag: Column, release_type: str) -> Column:
     """Next version after ``tag``: the chosen part plus one, lower parts zero,
     always with a leading ``v``. A tag that does not start with three
     integers gives the first version of that type (``v0.1.0`` for an unknown
     type)."""
-    major, minor, patch = (F.regexp_extract(tag, _TAG, i).cast("decimal(38,0)") for i in (1, 2, 3))
-
-    def s(c: Column) -> Column:
-        return c.cast("string")
+    # Parts may have any number of digits, so they stay text.
+    major, minor, patch = (F.regexp_replace(F.regexp_extract(tag, _TAG, i), "^0+(?=[0-9])", "") for i in (1, 2, 3))
 
     if release_type == "major":
-        nxt = F.concat(F.lit("v"), s(major + 1), F.lit(".0.0"))
+        nxt = F.concat(F.lit("v"), _next_number(major), F.lit(".0.0"))
     elif release_type == "patch":
-        nxt = F.concat(F.lit("v"), s(major), F.lit("."), s(minor), F.lit("."), s(patch + 1))
+        nxt = F.concat(F.lit("v"), major, F.lit("."), minor, F.lit("."), _next_number(patch))
     else:
-        nxt = F.concat(F.lit("v"), s(major), F.lit("."), s(minor + 1), F.lit(".0"))
+        nxt = F.concat(F.lit("v"), major, F.lit("."), _next_number(minor), F.lit(".0"))
     default = DEFAULT_NEXT.get(release_type, "v0.1.0")
     if release_type not in DEFAULT_NEXT:
         nxt = F.lit(default)

@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 
 def parse_json(doc: Column) -> Column:
-    """The document as a VARIANT; null when it is null or not valid JSON."""
-    return F.try_parse_json(doc)
+    """The document as a VARIANT; null when it is null or not valid JSON.
+
+    The parser stops at the end of the first value and accepts any text after
+    it. So the document is parsed as one field of an object with a second
+    field behind it, which is only found if nothing else follows the value."""
+    whole = F.try_parse_json(F.concat(F.lit('{"doc":'), doc, F.lit(',"end":1}')))
+    keys = F.map_keys(F.try_variant_get(whole, "$", "map<string,variant>"))
+    complete = (F.size(keys) == 2) & F.array_contains(keys, "doc") & F.array_contains(keys, "end")
+    return F.when(complete, F.try_variant_get(whole, "$.doc", "variant"))
 
 
 def json_get(v: Column, path: str, dtype: str) -> Column:

@@ -38,13 +38,20 @@ _ARROW = pa.schema(
 )
 
 
+def _readable(path: str) -> str:
+    """``path`` with bytes that are not valid UTF-8 written as ``\\udcXX``
+    escapes. A directory of such a name cannot be listed by it and is reported as an error."""
+    return path.encode("utf-8", "backslashreplace").decode()
+
+
 def _describe(root: str, entry: os.DirEntry) -> tuple:
+    path = _readable(entry.path)
     if entry.is_symlink():
-        return (root, entry.path, "symlink", 0, None)
+        return (root, path, "symlink", 0, None)
     if entry.is_dir(follow_symlinks=False):
-        return (root, entry.path, "dir", 0, None)
+        return (root, path, "dir", 0, None)
     st = entry.stat(follow_symlinks=False)
-    return (root, entry.path, "file", st.st_size, bool(st.st_mode & (stat.S_IXUSR | stat.S_IXGRP | stat.S_IXOTH)))
+    return (root, path, "file", st.st_size, bool(st.st_mode & (stat.S_IXUSR | stat.S_IXGRP | stat.S_IXOTH)))
 
 
 def _list_level(batches, chunk: int = 4096):
@@ -56,7 +63,12 @@ def _list_level(batches, chunk: int = 4096):
             try:
                 with os.scandir(path) as it:
                     for entry in it:
-                        out.append(_describe(root, entry))
+                        try:
+                            out.append(_describe(root, entry))
+                        except FileNotFoundError:
+                            continue  # gone since the directory was read
+                        except OSError:
+                            out.append((root, _readable(entry.path), "error", None, None))
                         if len(out) >= chunk:
                             yield pa.RecordBatch.from_pylist([dict(zip(_ARROW.names, r)) for r in out], schema=_ARROW)
                             out = []
@@ -66,7 +78,7 @@ def _list_level(batches, chunk: int = 4096):
             yield pa.RecordBatch.from_pylist([dict(zip(_ARROW.names, r)) for r in out], schema=_ARROW)
 
 
-def scan_inventory(spark: SparkSession, roots: DataFrame, out_dir: str | None = None, max_depth: int | None = None) -> DataFrame:
+def scan_inventory(spark: SparkSession, roots: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Every entry under each ``root`` (column of ``roots``), the root included:
     (root, path, kind, size, is_executable). Sizes are bytes for files and 0
     for directories."""
@@ -77,7 +89,7 @@ def scan_inventory(spark: SparkSession, roots: DataFrame, out_dir: str | None =
     )
     top.write.mode("errorifexists").parquet(f"{out}/level_0")
     depth = 0
-    while max_depth is None or depth < max_depth:
+    while True:
         listed = frontier.repartition(spark.sparkContext.defaultParallelism).mapInArrow(_list_level, ENTRY)
         depth += 1
         listed.write.mode("errorifexists").parquet(f"{out}/level_{depth}")

@@ -21,9 +21,11 @@ LINK_TYPE = ArrayType(StructType([StructField("title", StringType(), True), Stru
 
 
 def _text(value) -> str | None:
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, ensure_ascii=False)
+    if value is None:
+        return None
+    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+    # Half of a surrogate pair, as from a lone \\ud83d escape, is not a character.
+    return text.encode("utf-8", "replace").decode()
 
 
 def walk_links(body: str | None) -> list[tuple[str | None, str | None]] | None:

@@ -57,12 +57,12 @@ def run_sync_stream_classify(spark: SparkSession, tables_dir: str, out_dir: str
 
 def _repo_state_rows(checks: DataFrame) -> DataFrame:
     """One candidate row per check: the status part or the pull part, the
-    other left null, each with an ordering struct for the merge."""
+    other left null (both for a failed status check), each with an ordering struct for the merge."""
     outcome = pull_outcome(F.col("exit_code"), F.col("output"))
     rank = F.create_map(*[x for k, v in OUTCOME_RANK.items() for x in (F.lit(k), F.lit(v))])[outcome]
     status = (F.col("command") == "status") & (F.col("exit_code") == 0)
     pull = F.col("command") == "pull"
-    return checks.filter(status | pull).select(
+    return checks.select(
         "repo",
         F.when(status, F.struct(F.col("checked_at").alias("at"), nonempty_line_count(F.col("output")).alias("changes"))).alias("s"),
         F.when(pull, F.struct(F.col("checked_at").alias("at"), rank.alias("r"), outcome.alias("outcome"))).alias("p"),
