@@ -63,3 +63,30 @@ def test_scan_reports_names_that_are_not_text(spark, tmp_path):
     (tmp_path / "good").write_text("x")
     found = scan_inventory(spark, spark.createDataFrame([(str(tmp_path),)], "root string")).filter("kind = 'file'").collect()
     assert sorted(os.path.basename(r.path) for r in found) == ["bad\\udcff", "good"]
+
+
+def test_links_come_in_document_order(spark):
+    """Rows worked out by hand: a link inside a link follows it, and only
+    nodes of type ``url`` with both keys count."""
+    body = """{"roots": {"bar": {"children": [
+        {"type": "url", "name": "", "url": "a", "inner": {"type": "url", "name": "two", "url": "b"}},
+        {"type": "URL", "name": "no", "url": "c"}, {"type": "url", "url": "d"},
+        {"type": "folder", "children": [{"type": "url", "name": "three", "url": "e"}]}]}}}"""
+    docs = spark.createDataFrame([(1, "o", body), (2, "o", "{"), (3, "o", None)], "doc_id long, owner string, body string")
+    rows = flatten_link_trees(docs).collect()
+    assert sorted((r.doc_id, r.pos, r.title, r.url) for r in rows) == [(1, 0, "", "a"), (1, 1, "two", "b"), (1, 2, "three", "e")]
+
+
+def test_drift_of_a_small_environment(spark):
+    """Statuses worked out by hand for one environment and a catalog of six rows."""
+    from stocktake.operators.drift import version_drift, watch_entries
+
+    lock = '{"locks":{"nodes":{"nixpkgs":{"locked":{"rev":"r1","lastModified":5,"url":"github:o/p/stable?x=1"}}}}}'
+    watch = '[packages]\npackages = ["same", "old", "gone", "newer"]'
+    captures = spark.createDataFrame([(1, lock, watch)], "env_id long, lock_doc string, watch_doc string").withColumns(
+        {"captured_at": F.lit("2024-01-01").cast("timestamp"), "platform": F.lit("p")}
+    )
+    versions = [("r1", "same", "1.0"), ("stable", "same", "1.0"), ("r1", "old", "1.9"), ("stable", "old", "1.10"), ("r1", "newer", "2.0"), ("stable", "newer", "1.5")]
+    catalog = spark.createDataFrame([(r, "p", n, v) for r, n, v in versions], "ref string, platform string, package string, version string")
+    rows = version_drift(watch_entries(captures), catalog).collect()
+    assert {(r.package, r.branch, r.status) for r in rows} == {("same", "stable", "equal"), ("old", "stable", "outdated"), ("gone", "stable", "unknown"), ("newer", "stable", "equal")}
