@@ -1,10 +1,11 @@
 """Quality of documents by co-training.
 
 Two classifiers look at different sides of a document: one at its content
-(words and three-byte strings), one at its metadata (source, language, length
+(words without case and punctuation, and three-byte strings), one at its metadata (source, language, length
 and proportions of the page). Each starts from the labelled documents. In every
 round each passes the labels that it is surest of, for documents without one, to
-the other. At the end both are calibrated on labelled documents that they did
+the other. Every feature weighs in by its own evidence, so that a few abusive
+words count in a long and otherwise ordinary text. At the end both are calibrated on labelled documents that they did
 not see, and their calibrated scores are added up.
 """
 
@@ -19,9 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.llm.arrays import U, mix, texts, words
+from stocktake.llm.arrays import Texts, U, mix, texts, words
 
-CONTENT, META = 1 << 16, 256
+WORDS, THREES, META = 1 << 18, 1 << 15, 256
+CONTENT = WORDS + THREES
+# Letters in lower case; bytes above 127 belong to letters too; all else is a space.
+_LETTERS = np.array([b | 32 if chr(b).isalpha() and b < 128 else b if b > 127 else 32 for b in range(256)], np.uint8)
 _FEATURES = "doc_id long, content binary, meta binary, good boolean"
 
 
@@ -40,15 +44,14 @@ def features(table: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     names = table.schema.names
     source = table.column("source").to_pylist() if "source" in names else [None] * len(t)
     lang = table.column("lang").to_pylist() if "lang" in names else [None] * len(t)
+    letters = Texts(_LETTERS[t.buf], t.start, t.end)
     for lo, hi in t.slices():
-        h, begin = words(t, lo, hi)
+        h, begin = words(letters, lo, hi)
         for i, a, b in zip(range(lo, hi), begin[:-1].tolist(), begin[1:].tolist(), strict=True):
             x, w = t.of(i), np.sort(h[a:b])
             y = x.astype(U)
             three = mix((y[:-2] << U(16)) | (y[1:-1] << U(8)) | y[2:]) if len(x) > 2 else y[:0]
-            seen = np.zeros(CONTENT, bool)
-            seen[(w % U(CONTENT // 2)).astype(np.int64)] = True
-            seen[(three % U(CONTENT // 2)).astype(np.int64) + CONTENT // 2] = True
+            seen = np.unique(np.concatenate([w % U(WORDS), three % U(THREES) + U(WORDS)]))
             n = max(1, len(x))
             kinds = [
                 np.count_nonzero((x >= 65) & (x <= 90)) / n,
@@ -58,7 +61,7 @@ def features(table: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             ]
             steps = [min(15, int(16 * s)) + 16 * k + META - 64 for k, s in enumerate((*(min(1.0, 4 * v) for v in kinds[:2]), kinds[2], min(1.0, 3 * kinds[3])))]
             meta = [_hashed(source[i]), _hashed("lang", lang[i]), _hashed("size", str(int(math.log2(n)))), *steps]
-            yield np.flatnonzero(seen).astype(np.uint32), np.array(sorted(set(meta)), np.uint32)
+            yield seen.astype(np.uint32), np.array(sorted(set(meta)), np.uint32)
 
 
 @dataclass
@@ -97,19 +100,39 @@ def _chance(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -40, 40)))
 
 
-def fit(rows: Rows, good: np.ndarray, width: int, rounds: int = 60, ridge: float = 1e-4) -> Linear:
-    """Logistic regression by gradient steps scaled per feature. Both classes
-    weigh the same."""
-    weights, bias, seen, seen_bias = np.zeros(width), 0.0, np.full(width, 1e-8), 1e-8
+def evidence(rows: Rows, good: np.ndarray, width: int, least: float = 5.0) -> np.ndarray:
+    """How much likelier each feature is in good documents than in others, as a
+    logarithm; 0 where the shares differ by fewer than ``least`` standard errors."""
+    is_good = np.repeat(good, rows.size)
+    n = np.array([max(1, good.sum()), max(1, (~good).sum())])
+    count = np.stack([np.bincount(rows.flat[is_good], minlength=width), np.bincount(rows.flat[~is_good], minlength=width)])
+    share = count / n[:, None]
+    both = count.sum(0) / n.sum()
+    error = np.sqrt(both * (1 - both) * (1 / n).sum())
+    ratio = np.log((count[0] + n[0] / n.sum()) / (n[0] + 1)) - np.log((count[1] + n[1] / n.sum()) / (n[1] + 1))
+    return np.where((error > 0) & (np.abs(share[0] - share[1]) >= least * error), ratio, 0.0)
+
+
+def fit(rows: Rows, good: np.ndarray, width: int, rounds: int = 200, ridge: float = 0.1) -> Linear:
+    """Logistic regression on features scaled by their evidence, by gradient
+    steps scaled per feature. Both classes weigh the same."""
+    scale = evidence(rows, good, width)
+    used = np.flatnonzero(scale)
+    place = np.full(width, -1)
+    place[used] = np.arange(len(used))
+    live = scale[rows.flat] != 0
+    flat, doc, by = place[rows.flat[live]], np.repeat(np.arange(len(good)), rows.size)[live], scale[rows.flat[live]]
+    weights, bias, seen, seen_bias = np.full(len(used), 0.1), 0.0, np.full(len(used), 1e-8), 1e-8
     share = np.where(good, 0.5 / max(1, good.sum()), 0.5 / max(1, (~good).sum()))
     for _ in range(rounds):
-        error = (_chance(rows.sums(weights) + bias) - good) * share
-        slope = np.bincount(rows.flat, np.repeat(error, rows.size), width) + ridge * weights
+        error = (_chance(np.bincount(doc, weights[flat] * by, len(good)) + bias) - good) * share
+        slope = np.bincount(flat, error[doc] * by, len(used)) + ridge * weights / max(1, len(used))
         seen += slope**2
-        weights -= 0.15 * slope / np.sqrt(seen)
+        weights -= 0.1 * slope / np.sqrt(seen)
         seen_bias += error.sum() ** 2
-        bias -= 0.15 * error.sum() / math.sqrt(seen_bias)
-    return Linear(weights, bias)
+        bias -= 0.1 * error.sum() / math.sqrt(seen_bias)
+    scale[used] *= weights
+    return Linear(scale, bias)
 
 
 def calibrate(model: Linear, rows: Rows, good: np.ndarray) -> Linear:
@@ -129,7 +152,9 @@ def calibrate(model: Linear, rows: Rows, good: np.ndarray) -> Linear:
 def co_train(content: Rows, meta: Rows, good: np.ndarray, labelled: np.ndarray, rounds: int = 3, passed: float = 0.1) -> tuple[Linear, Linear]:
     """Train both classifiers. A quarter of the labelled documents is kept for
     calibration. Per round each passes on the surest ``passed`` share of the
-    documents without label, as many of each class as it finds."""
+    documents without label, as many of each class as it finds, but none that
+    the other takes for the opposite: metadata cannot see abuse in a text, and
+    would teach the other classifier to overlook it."""
     held = labelled & (np.cumsum(labelled) % 4 == 0)
     views, widths = (content, meta), (CONTENT, META)
     known = [labelled & ~held, labelled & ~held]
@@ -139,9 +164,11 @@ def co_train(content: Rows, meta: Rows, good: np.ndarray, labelled: np.ndarray,
         models = [fit(v.where(k), y[k], width) for v, k, y, width in zip(views, known, label, widths, strict=True)]
         if step == rounds:
             break
+        margins = [calibrate(m, v.where(held), good[held]).margin(v) for m, v in zip(models, views, strict=True)]
+        agree = margins[0] * margins[1] > 0
         for mine, other in ((0, 1), (1, 0)):
-            margin = calibrate(models[mine], views[mine].where(held), good[held]).margin(views[mine])
-            free = np.flatnonzero(~labelled & ~known[other] & (np.abs(margin) > math.log(19)))
+            margin = margins[mine]
+            free = np.flatnonzero(~labelled & ~known[other] & agree & (np.abs(margin) > math.log(19)))
             sure = free[np.argsort(-np.abs(margin[free]), kind="stable")][: int(passed * len(good))]
             known[other] = known[other].copy()
             known[other][sure] = True
@@ -149,7 +176,7 @@ def co_train(content: Rows, meta: Rows, good: np.ndarray, labelled: np.ndarray,
     return tuple(calibrate(m, v.where(held), good[held]) for m, v in zip(models, views, strict=True))
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = 2500, least: float = 0.2) -> DataFrame:
+def score_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = 2500, least: float = 0.35) -> DataFrame:
     """Add ``content_score``, ``meta_score``, ``quality_score`` (chances that
     the document is good) and ``keep`` (whether the last reaches ``least``) to
     the ids of ``docs``.
