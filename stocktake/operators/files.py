@@ -200,3 +200,16 @@ def validate_listing(listing: DataFrame) -> DataFrame:
         .when(dup, F.lit("duplicate path"))
     )
     return rows.withColumn("reason", reason).drop("_p", "_n")
+
+
+def storage_by_user(inodes: DataFrame) -> DataFrame:
+    """Disk space per owning user, with a file of several hard links counted
+    once. The name with the smallest path decides owner, links and blocks."""
+    first = F.min(F.struct("path", "user_id", "links", F.coalesce("blocks", F.lit(0)).alias("blocks"))).alias("f")
+    stored = inodes.groupBy("inode").agg(first, F.count(F.lit(1)).alias("names"))
+    return stored.groupBy(F.col("f.user_id").alias("user_id")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("names").alias("names"),
+        F.sum(512 * F.col("f.blocks")).alias("disk_bytes"),
+        F.count_if(F.col("f.links") > F.col("names")).alias("linked_outside"),
+    )

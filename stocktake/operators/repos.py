@@ -179,21 +179,25 @@ def change_type(subject: Column) -> Column:
     return F.when(t != "", t).otherwise(F.lit("other"))
 
 
-def release_notes(log: DataFrame) -> DataFrame:
-    """Commits per (repository, release, change type). A commit belongs to the
-    earliest tag at or after its time (ties by tag name), else ``unreleased``.
+def with_release(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """Add ``release`` to ``commits`` (repo, authored_at, ...) of the log: the
+    earliest tag at or after the commit's time (ties by tag name), else
+    ``unreleased``.
 
     Commits and tags are merged into one time line per repository and each
     commit takes the next tag on it: a forward as-of join, balanced over
     slices of large repositories.
     """
-    commits = distinct_commits(log, "authored_at", "subject").select(
-        "repo", F.col("authored_at").alias("t"), F.lit(0).alias("kind"), F.lit(None).cast("string").alias("tag"),
-        change_type(F.col("subject")).alias("change_type"),
-    )
-    tg = tags(log).select("repo", F.col("tagged_at").alias("t"), F.lit(1).alias("kind"), "tag", F.lit(None).cast("string").alias("change_type"))
-    line = group_next_value(commits.unionByName(tg), ["repo"], ["t", "kind", "tag"], "tag", "release")
-    assigned = line.filter(F.col("kind") == 0).select("repo", F.coalesce("release", F.lit("unreleased")).alias("release"), "change_type")
+    tg = tags(log).select("repo", F.col("tagged_at").alias("authored_at"), F.lit(1).alias("kind"), "tag")
+    both = commits.withColumn("kind", F.lit(0)).unionByName(tg, allowMissingColumns=True)
+    line = group_next_value(both, ["repo"], ["authored_at", "kind", "tag"], "tag", "release")
+    return line.filter(F.col("kind") == 0).withColumn("release", F.coalesce("release", F.lit("unreleased"))).drop("kind", "tag")
+
+
+def release_notes(log: DataFrame) -> DataFrame:
+    """Commits per (repository, release, change type)."""
+    commits = distinct_commits(log, "authored_at", "subject").select("repo", "authored_at", change_type(F.col("subject")).alias("change_type"))
+    assigned = with_release(log, commits)
     return assigned.groupBy("repo", "release", "change_type").agg(F.count(F.lit(1)).alias("commits"))
 
 
@@ -230,3 +234,71 @@ def repo_health(checks: DataFrame, log: DataFrame, listing: DataFrame, as_of: in
     hours = staleness(log, as_of).select("repo", "hours")
     pull = latest_pull(checks).select("repo", F.col("pull_outcome").alias("last_pull"))
     return gate.join(hours, "repo", "left").join(pull, "repo", "left").select("repo", "gate_status", "changes", "hours", "last_pull")
+
+
+# Headings of a changelog in their order, and the commit types under each;
+# types named nowhere belong to the heading without types.
+CHANGELOG_GROUPS = [
+    ("🚀 Features", ["feat"]),
+    ("🐛 Bug Fixes", ["fix"]),
+    ("💼 Other", []),
+    ("🚜 Refactor", ["refactor"]),
+    ("📚 Documentation", ["docs"]),
+    ("🎨 Styling", ["style"]),
+    ("⚙️ Miscellaneous Tasks", ["chore", "ci"]),
+]
+
+
+def changelog_entry(subject: Column) -> Column:
+    """``- _(scope)_ Text`` for a commit subject, without its type; null when no
+    text remains."""
+    prefix = r"^[a-z]+(?:\(([^)]*)\))?!?:"
+    scope = F.regexp_extract(subject, prefix, 1)
+    text = F.regexp_replace(F.regexp_replace(subject, prefix, ""), r"^\s+|\s+\z", "")
+    first = F.substring(text, 1, 1)
+    text = F.concat(F.when(first.between("a", "z"), F.upper(first)).otherwise(first), F.substring(text, F.lit(2), F.length(text)))
+    mark = F.when(scope != "", F.concat(F.lit("_("), scope, F.lit(")_ "))).otherwise(F.lit(""))
+    return F.when(text != "", F.regexp_replace(F.concat(F.lit("- "), mark, text), r"\r\n|\n|\r", " "))
+
+
+def changelog_sections(log: DataFrame) -> DataFrame:
+    """(repo, release, released_at, section): the Markdown section of every
+    release with commits, its entries grouped by kind of change and oldest
+    first. A section is one value and holds all entries of its release."""
+    kind = change_type(F.col("subject"))
+    group = F.lit(next(i for i, (_, types) in enumerate(CHANGELOG_GROUPS) if not types))
+    for i, (_, types) in enumerate(CHANGELOG_GROUPS):
+        group = F.when(kind.isin(types), F.lit(i)).otherwise(group) if types else group
+    commits = distinct_commits(log, "authored_at", "subject").select(
+        "repo", "authored_at", "commit_id", group.alias("group"), changelog_entry(F.col("subject")).alias("entry")
+    )
+    item = F.when(F.col("entry").isNotNull(), F.struct("group", "authored_at", "commit_id", "entry"))
+    releases = with_release(log, commits).groupBy("repo", "release").agg(F.array_sort(F.collect_list(item)).alias("items"))
+    times = tags(log).groupBy("repo", F.col("tag").alias("release")).agg(F.max("tagged_at").alias("released_at"))
+    dated = releases.join(times, ["repo", "release"], "left")
+
+    def part(i: int, heading: str) -> Column:
+        own = F.transform(F.filter("items", lambda x: x["group"] == i), lambda x: x["entry"])
+        return F.when(F.size(own) > 0, F.concat(F.lit(f"\n### {heading}\n"), F.array_join(own, "\n")))
+
+    day = F.concat(F.lit(" - "), F.date_format("released_at", "yyyy-MM-dd"))
+    title = F.concat(F.lit("## ["), F.regexp_replace("release", "^v", ""), F.lit("]"), F.coalesce(day, F.lit("")))
+    section = F.concat_ws("\n", title, *[part(i, heading) for i, (heading, _) in enumerate(CHANGELOG_GROUPS)])
+    return dated.select("repo", "release", "released_at", section.alias("section"))
+
+
+def failing_syncs(checks: DataFrame) -> DataFrame:
+    """Repositories whose newest pull failed: the failures since the last pull
+    that worked, their first and last time, and that pull's time. At equal
+    times a failure counts as the later one."""
+    pulls = checks.filter(F.col("command") == "pull")
+    failed = pull_outcome(F.col("exit_code"), F.col("output")) == "error"
+    worked = pulls.filter(~failed).groupBy("repo").agg(F.max("checked_at").alias("last_success"))
+    since = pulls.filter(failed).distinct().select("repo", "checked_at").join(worked, "repo", "left")
+    since = since.filter(F.col("last_success").isNull() | (F.col("checked_at") >= F.col("last_success")))
+    return since.groupBy("repo").agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.min("checked_at").alias("failing_since"),
+        F.max("checked_at").alias("last_failure"),
+        F.max("last_success").alias("last_success"),
+    )

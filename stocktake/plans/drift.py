@@ -84,6 +84,11 @@ def run_drift_report_json(
     return parsed.select("r.env_id", "r.report")
 
 
+def run_drift_updates_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Like ``run_drift_report_json``, with outdated packages only."""
+    return run_drift_report_json(spark, tables_dir, out_dir, updates_only=True)
+
+
 def run_env_health_check(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: int = D.AS_OF, ttl: int = D.TTL
 ) -> DataFrame:

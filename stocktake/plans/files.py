@@ -85,3 +85,8 @@ def run_load_file_listing(spark: SparkSession, tables_dir: str, out_dir: str | N
     checked.filter(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(f"{out}/inventory")
     checked.filter(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return checked
+
+
+def run_storage_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charge shared storage to users by the blocks their files take."""
+    return FI.storage_by_user(read_table(use_utc(spark), tables_dir, "file_inodes"))

@@ -103,7 +103,14 @@ SELECT path, root, kind, size, is_executable, mtime,
 FROM c
 """
 
+STORAGE_BY_USER = """
+WITH f AS (SELECT *, row_number() OVER (PARTITION BY inode ORDER BY encode(path)) AS rn, count(*) OVER (PARTITION BY inode) AS n FROM file_inodes)
+SELECT user_id, count(*) AS files, CAST(sum(n) AS BIGINT) AS names, CAST(sum(512 * coalesce(blocks, 0)) AS BIGINT) AS disk_bytes,
+       count(*) FILTER (links > n) AS linked_outside
+FROM f WHERE rn = 1 GROUP BY user_id"""
+
 ORACLES = {
+    "storage_by_user": STORAGE_BY_USER,
     "exclude_paths": EXCLUDE_PATHS,
     "large_files": LARGE_FILES,
     "empty_files": EMPTY_FILES,

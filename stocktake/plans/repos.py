@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stocktake.operators import repos as R
 from stocktake.plans.keyed import KeyedTable
@@ -67,3 +68,23 @@ def ingest_commits(spark: SparkSession, extract: DataFrame, table_path: str) ->
 
 def run_ingest_commit_log(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     return ingest_commits(spark, _t(spark, tables_dir, "commit_log"), table_path or fresh_dir(spark, "commits"))
+
+
+def run_failing_syncs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repositories that cannot be pulled now, and since when."""
+    return R.failing_syncs(_t(spark, tables_dir, "repo_checks"))
+
+
+def run_release_changelog(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the changelog sections as a table (``sections``) and one text
+    document per repository, newest release first (``changelogs``); return the
+    sections."""
+    out = out_dir or fresh_dir(spark, "changelogs")
+    R.changelog_sections(_t(spark, tables_dir, "commit_log")).write.mode("errorifexists").parquet(f"{out}/sections")
+    sections = spark.read.parquet(f"{out}/sections")
+    # A folder name may hold 255 bytes only: a readable start and a digest.
+    name = F.concat_ws("-", F.left(F.regexp_replace("repo", "[^A-Za-z0-9.]+", "_"), F.lit(100)), F.left(F.sha2("repo", 256), F.lit(16)))
+    ordered = sections.withColumn("changelog", name).repartition("changelog")
+    ordered = ordered.sortWithinPartitions("changelog", F.desc_nulls_first("released_at"), F.desc("release"))
+    ordered.select("changelog", F.concat("section", F.lit("\n")).alias("value")).write.partitionBy("changelog").text(f"{out}/changelogs")
+    return sections

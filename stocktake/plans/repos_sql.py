@@ -118,7 +118,15 @@ r AS (SELECT DISTINCT repo FROM (SELECT repo FROM ls UNION SELECT repo FROM lp))
 SELECT r.repo, ls.status_at, ls.changes, lp.pull_at, lp.pull_outcome FROM r LEFT JOIN ls USING (repo) LEFT JOIN lp USING (repo)
 """
 
+FAILING_SYNCS = f"""
+WITH p AS (SELECT *, {_OUTCOME} = 'error' AS failed FROM (SELECT DISTINCT * FROM repo_checks WHERE command = 'pull')),
+n AS (SELECT *, count(*) FILTER (NOT failed) OVER (PARTITION BY repo ORDER BY checked_at DESC, failed DESC ROWS UNBOUNDED PRECEDING) AS later_ok,
+      max(checked_at) FILTER (NOT failed) OVER (PARTITION BY repo) AS last_success FROM p)
+SELECT repo, count(*) AS failures, min(checked_at) AS failing_since, max(checked_at) AS last_failure, max(last_success) AS last_success
+FROM n WHERE later_ok = 0 GROUP BY repo"""
+
 ORACLES = {
+    "failing_syncs": FAILING_SYNCS,
     "classify_syncs": CLASSIFY_SYNCS,
     "sync_stream_classify": CLASSIFY_SYNCS,
     "change_status": CHANGE_STATUS,

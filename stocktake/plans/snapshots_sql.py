@@ -110,7 +110,24 @@ pv AS (SELECT package, version, count(*) AS n FROM lt GROUP BY 1, 2)
 SELECT package, CAST(sum(n) AS BIGINT) AS envs, count(*) AS versions, arg_min(version, (-n, version)) AS top_version
 FROM pv GROUP BY package"""
 
+PACKAGE_INSTALL_HISTORY = f"""WITH {_PARSED}, {_SNAPS},
+t AS (SELECT *, row_number() OVER w AS nth, lead(taken_at) OVER w AS until FROM s WINDOW w AS (PARTITION BY env_id ORDER BY taken_at, snapshot_id)),
+listed AS (SELECT t.*, package, version FROM parsed JOIN t USING (snapshot_id)),
+marked AS (SELECT *, coalesce(lag(nth) OVER w <> nth - 1 OR lag(version) OVER w <> version, true) AS starts FROM listed WINDOW w AS (PARTITION BY env_id, package ORDER BY nth)),
+runs AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY env_id, package ORDER BY nth) AS run FROM marked)
+SELECT env_id, package, min(version) AS version, arg_min(snapshot_id, nth) AS from_snapshot, min(taken_at) AS valid_from,
+       CASE WHEN count(until) = count(*) THEN max(until) END AS valid_to, count(*) AS snapshots
+FROM runs GROUP BY env_id, package, run"""
+
+PROFILE_VARIABLES = r"""
+WITH d AS (SELECT DISTINCT * FROM profile_dumps WHERE text IS NOT NULL),
+l AS (SELECT env_id, dump_id, taken_at, unnest(string_split_regex(text, '\r\n|\n|\r')) AS line, generate_subscripts(string_split_regex(text, '\r\n|\n|\r'), 1) AS pos FROM d),
+a AS (SELECT *, row_number() OVER (PARTITION BY env_id, split_part(line, '=', 1) ORDER BY taken_at DESC, dump_id DESC, pos DESC) AS rn FROM l WHERE instr(line, '=') > 1)
+SELECT env_id, split_part(line, '=', 1) AS name, substr(line, instr(line, '=') + 1) AS value, dump_id, taken_at AS set_at FROM a WHERE rn = 1"""
+
 ORACLES = {
+    "package_install_history": PACKAGE_INSTALL_HISTORY,
+    "profile_variables": PROFILE_VARIABLES,
     "parse_manifests": PARSE_MANIFESTS,
     "pip_snapshot_diff": PIP_SNAPSHOT_DIFF,
     "downgrade_alerts": DOWNGRADE_ALERTS,

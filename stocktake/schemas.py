@@ -47,6 +47,8 @@ JSON_DOCS = _schema(
 )
 CLIP_EVENTS = _schema(("owner", S), ("seq", L), ("ts", T), ("action", S), ("content", S))
 LOG_MESSAGES = _schema(("ts", T), ("host", S), ("level", S), ("message", S))
+FILE_INODES = _schema(("path", S), ("inode", L), ("user_id", L), ("links", I), ("blocks", L))
+PROFILE_DUMPS = _schema(("dump_id", L), ("env_id", L), ("taken_at", T), ("text", S))
 DOCUMENTS = _schema(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L))
 
 TABLES: dict[str, StructType] = {
@@ -62,5 +64,7 @@ TABLES: dict[str, StructType] = {
     "json_docs": JSON_DOCS,
     "clip_events": CLIP_EVENTS,
     "log_messages": LOG_MESSAGES,
+    "file_inodes": FILE_INODES,
+    "profile_dumps": PROFILE_DUMPS,
     "documents": DOCUMENTS,
 }

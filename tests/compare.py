@@ -16,7 +16,7 @@ import duckdb
 
 TABLES = [
     "env_configs", "pkg_catalog", "version_cache", "manifests", "file_listing", "repo_checks", "commit_log",
-    "link_places", "link_entries", "json_docs", "clip_events", "log_messages", "documents",
+    "link_places", "link_entries", "json_docs", "clip_events", "log_messages", "documents", "file_inodes", "profile_dumps",
 ]
 
 

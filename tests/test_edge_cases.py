@@ -263,6 +263,15 @@ def test_release_assignment(spark):
                    ("/r", "v1.1.0", "docs", 1), ("/r", "v1.1.0", "other", 1)]
 
 
+def test_changelog_sections(spark):
+    log = _log(spark, [(1, [], "feat(ui):  éa b "), (1, [], "fix!: b\nmore"), (2, ["tag: v1.0.0"], "Merge x"), (3, [], "chore:"), (3, [], "ci(): run"), (4, [], "feat: new")])
+    got = {r.release: r.section.replace("\n\n", "\n") for r in R.changelog_sections(log).collect()}
+    assert got == {
+        "v1.0.0": "## [1.0.0] - 2023-01-01\n### 🚀 Features\n- _(ui)_ éa b\n### 🐛 Bug Fixes\n- B more\n### 💼 Other\n- Merge x",
+        "unreleased": "## [unreleased]\n### 🚀 Features\n- New\n### ⚙️ Miscellaneous Tasks\n- Run",
+    }
+
+
 def _events(spark, rows):
     return spark.createDataFrame(
         [(o, s, dt.datetime(2023, 1, 1, tzinfo=UTC) + dt.timedelta(seconds=s), a, c) for o, s, a, c in rows],
