@@ -3,10 +3,10 @@
 Without a table format such as Delta on the classpath, an upsert writes the
 merged table to a new version folder ``<path>/v<N>``. A version counts once
 Spark's committer has written its ``_SUCCESS`` marker, so a half-written
-version is never read. A merge always starts from the newest committed
-version below the one it writes, which makes re-running the same merge (for
-example a streaming batch replayed after a failure) rewrite the same result
-instead of reading its own output.
+version is never read. Every merge writes the version after the newest
+committed one, so rows that are already there stay, whatever job merges into
+the table. The rule that combines rows must be idempotent: a streaming batch
+replayed after a failure is then merged into its own result and changes nothing.
 """
 
 from __future__ import annotations
@@ -42,17 +42,16 @@ class KeyedTable:
     def version_path(self, version: int) -> str:
         return f"{self.path}/v{version:09d}"
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest committed version (below ``before`` when given)."""
-        vs = [v for v in self.versions() if before is None or v < before]
+    def read(self) -> DataFrame | None:
+        """The newest committed version."""
+        vs = self.versions()
         return self.spark.read.parquet(self.version_path(vs[-1])) if vs else None
 
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None) -> int:
-        """Write ``combine(current ∪ updates)`` as ``version`` (default: next)."""
-        if version is None:
-            vs = self.versions()
-            version = (vs[-1] + 1) if vs else 1
-        current = self.read(before=version)
+    def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> int:
+        """Write ``combine(current ∪ updates)`` as the next version; return its number."""
+        vs = self.versions()
+        version = vs[-1] + 1 if vs else 1
+        current = self.read()
         rows = updates if current is None else current.unionByName(updates)
         combine(rows).write.mode("overwrite").parquet(self.version_path(version))
         return version

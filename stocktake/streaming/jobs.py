@@ -92,7 +92,7 @@ def run_latest_repo_state(spark: SparkSession, tables_dir: str, out_dir: str | N
     table = KeyedTable(spark, f"{out}/table")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(_merge_repo_state(_repo_state_rows(batch)), _merge_repo_state, version=batch_id + 1)
+        table.merge(_merge_repo_state(_repo_state_rows(batch)), _merge_repo_state)
 
     drain(start_batches(stream_table(spark, tables_dir, "repo_checks"), merge, f"{out}/_checkpoint"))
     current = table.read()
@@ -117,7 +117,7 @@ def run_upsert_env_state(spark: SparkSession, tables_dir: str, out_dir: str | No
     table = KeyedTable(spark, f"{out}/table")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(_merge_env_state(batch.select(*ENV_STATE_COLUMNS)), _merge_env_state, version=batch_id + 1)
+        table.merge(_merge_env_state(batch.select(*ENV_STATE_COLUMNS)), _merge_env_state)
 
     drain(start_batches(stream_table(spark, tables_dir, "env_configs"), merge, f"{out}/_checkpoint"))
     current = table.read()

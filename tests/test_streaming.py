@@ -1,6 +1,8 @@
 """Streaming jobs across several batches and a restart from the checkpoint."""
 
+import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from stocktake.operators import history as H
 from stocktake.operators.logs import clean_logs
 from stocktake.operators.repos import classify_syncs
+from stocktake.schemas import ENV_CONFIGS
 from stocktake.sources.tables import read_table
 from stocktake.streaming import jobs
 
@@ -84,6 +87,18 @@ def test_horizon_dedup_keeps_every_pair(spark, small_dir):
     assert got.count() >= exact.count() - got.filter(F.col("ts").isNull()).count()
 
 
+def test_new_checkpoint_on_an_old_table_keeps_all_rows(spark):
+    work = tempfile.mkdtemp(prefix="state-")
+    at = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+    for env in (1, 2):
+        rows = spark.createDataFrame([(env, at, "p", None, None)], ENV_CONFIGS)
+        rows.write.parquet(f"{work}/in{env}/env_configs.parquet")
+    jobs.run_upsert_env_state(spark, f"{work}/in1", f"{work}/out1").collect()
+    shutil.copytree(f"{work}/out1/table", f"{work}/out2/table")
+    got = jobs.run_upsert_env_state(spark, f"{work}/in2", f"{work}/out2")
+    assert sorted(r.env_id for r in got.collect()) == [1, 2]
+
+
 def test_commit_ingest_rerun_is_stable(spark, small_dir):
     from stocktake.plans.repos import ingest_commits
 
