@@ -15,6 +15,8 @@ measured size is under the threshold, and splits skewed partitions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,10 +106,11 @@ def compare_entries(entries: DataFrame, catalog: DataFrame, fresh: DataFrame | N
     return out
 
 
-def version_drift(entries: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Status of each watch entry against the catalog, without a cache."""
-    out = compare_entries(entries, catalog.select(*KEY, "version"))
-    return out.select(*DRIFT_COLUMNS)
+def version_drift(entries: DataFrame, catalog: DataFrame, updates_only: bool = False) -> DataFrame:
+    """Status of each watch entry, or of the outdated ones only, against the
+    catalog, without a cache."""
+    out = compare_entries(entries, catalog.select(*KEY, "version")).select(*DRIFT_COLUMNS)
+    return out.filter(F.col("status") == "outdated") if updates_only else out
 
 
 def needed_keys(entries: DataFrame) -> DataFrame:
@@ -142,6 +145,22 @@ def resolve_keys(keys: DataFrame, cache: DataFrame, catalog: DataFrame, as_of: i
     )
 
 
+def resolve_misses(
+    keys: DataFrame, cache: DataFrame, resolver: Callable[[DataFrame], DataFrame], as_of: int = AS_OF, ttl: int = TTL
+) -> DataFrame:
+    """Like ``resolve_keys``, with versions from a service instead of a catalog.
+
+    ``resolver`` takes the distinct keys without a fresh cache row and returns
+    them with a ``version``, as ``resolve_batched`` does. Keys whose version is
+    null are dropped. Write the result before reading it twice, or the service
+    is asked twice."""
+    fresh = cache.filter(is_fresh(F.col("fetched_at"), as_of, ttl)).select(*KEY, "version", "fetched_at")
+    hits = keys.join(fresh, KEY).withColumn("from_cache", F.lit(True))
+    found = resolver(keys.join(fresh.filter("version is not null"), KEY, "left_anti")).filter("version is not null")
+    found = found.select(*KEY, "version", F.lit(False).alias("from_cache"), F.lit(as_of).cast("long").alias("fetched_at"))
+    return hits.filter("version is not null").unionByName(found)
+
+
 def next_cache(cache: DataFrame, resolved: DataFrame, as_of: int = AS_OF, ttl: int = TTL) -> DataFrame:
     """The cache to write after a run: every fresh row unchanged (needed or
     not) plus the keys resolved from the catalog, stamped ``as_of``. Stale

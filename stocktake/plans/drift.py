@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,18 +31,11 @@ def run_load_watchlists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_watchlists(_latest(spark, tables_dir).select("env_id", "watch_doc"))
 
 
-def run_version_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_version_drift(spark: SparkSession, tables_dir: str, updates_only: bool = False) -> DataFrame:
     """Uncached drift: each watched package at the locked revision against the
     branch head, for every environment's newest capture."""
     entries = D.watch_entries(_latest(spark, tables_dir))
-    return D.version_drift(entries, read_table(spark, tables_dir, "pkg_catalog"))
-
-
-def _resolved(spark: SparkSession, tables_dir: str, as_of: int, ttl: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    entries = D.watch_entries(_latest(spark, tables_dir))
-    cache = read_table(spark, tables_dir, "version_cache")
-    resolved = D.resolve_keys(D.needed_keys(entries), cache, read_table(spark, tables_dir, "pkg_catalog"), as_of, ttl)
-    return entries, cache, resolved
+    return D.version_drift(entries, read_table(spark, tables_dir, "pkg_catalog"), updates_only)
 
 
 def cached_drift_rows(spark: SparkSession, tables_dir: str, as_of: int = D.AS_OF, ttl: int = D.TTL) -> DataFrame:
@@ -51,11 +46,22 @@ def cached_drift_rows(spark: SparkSession, tables_dir: str, as_of: int = D.AS_OF
 
 
 def run_refresh_version_cache(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: int = D.AS_OF, ttl: int = D.TTL
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    as_of: int = D.AS_OF,
+    ttl: int = D.TTL,
+    resolver: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Write the next lookup cache to a new folder (never over the one read)
-    and return it as read back."""
-    _, cache, resolved = _resolved(spark, tables_dir, as_of, ttl)
+    and return it as read back. Keys that the cache lacks are looked up by
+    ``resolver`` (see ``resolve_misses``), or in the catalog without one."""
+    keys = D.needed_keys(D.watch_entries(_latest(spark, tables_dir)))
+    cache = read_table(spark, tables_dir, "version_cache")
+    if resolver:
+        resolved = D.resolve_misses(keys, cache, resolver, as_of, ttl)
+    else:
+        resolved = D.resolve_keys(keys, cache, read_table(spark, tables_dir, "pkg_catalog"), as_of, ttl)
     out = out_dir or fresh_dir(spark, "version_cache")
     D.next_cache(cache, resolved, as_of, ttl).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
@@ -90,14 +96,15 @@ def run_drift_updates_report(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def run_env_health_check(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: int = D.AS_OF, ttl: int = D.TTL
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: int = D.AS_OF, ttl: int = D.TTL, use_cache: bool = True
 ) -> DataFrame:
     """The whole drift job. Writes, under ``out_dir``:
 
     - ``captures``: each environment's newest capture with its parsed watchlist;
     - ``invalid_watchlists``: environments whose newest watchlist is invalid, with the error;
     - ``entries``: one row per valid watchlist entry, with the lock fields;
-    - ``version_cache``: the next lookup cache;
+    - ``version_cache``: the next lookup cache (with ``use_cache``; else the
+      cache is neither read nor written);
     - ``drift``: one row per watch entry with current, latest, status and cache flags;
     - ``summary``: per-environment counts and hit rate;
     - ``reports``: one JSON report per environment.
@@ -117,8 +124,11 @@ def run_env_health_check(
     entries = spark.read.parquet(f"{out}/entries")
     cache = read_table(spark, tables_dir, "version_cache")
     catalog = read_table(spark, tables_dir, "pkg_catalog")
-    resolved = D.resolve_keys(D.needed_keys(entries), cache, catalog, as_of, ttl)
-    D.next_cache(cache, resolved, as_of, ttl).write.mode("errorifexists").parquet(f"{out}/version_cache")
+    if use_cache:
+        resolved = D.resolve_keys(D.needed_keys(entries), cache, catalog, as_of, ttl)
+        D.next_cache(cache, resolved, as_of, ttl).write.mode("errorifexists").parquet(f"{out}/version_cache")
+    else:
+        cache = cache.limit(0)
     D.cached_drift(entries, catalog, cache, as_of, ttl).write.mode("errorifexists").parquet(f"{out}/drift")
     drift = spark.read.parquet(f"{out}/drift")
     D.drift_summary(drift).write.mode("errorifexists").parquet(f"{out}/summary")

@@ -1,12 +1,13 @@
-"""A keyed table kept as immutable versions, merged copy-on-write.
-
-Without a table format such as Delta on the classpath, an upsert writes the
-merged table to a new version folder ``<path>/v<N>``. A version counts once
-Spark's committer has written its ``_SUCCESS`` marker, so a half-written
-version is never read. Every merge writes the version after the newest
-committed one, so rows that are already there stay, whatever job merges into
-the table. The rule that combines rows must be idempotent: a streaming batch
-replayed after a failure is then merged into its own result and changes nothing.
+"""A keyed table that grows by appends.
+
+A merge reduces its rows to one per key and appends only those. Readers reduce
+the whole table by the same rule, so they see one row per key. The rule must
+not depend on the order or the number of times that rows arrive: a streaming
+batch that is replayed after a failure then changes nothing, whichever
+checkpoint the job started from.
+
+``compact`` writes the reduced table to a new folder, for tables whose keys
+were appended many times.
 """
 
 from __future__ import annotations
@@ -17,41 +18,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]):
         self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), root, jvm
-
-    def versions(self) -> list[int]:
-        """Committed version numbers, ascending."""
-        fs, root, jvm = self._fs()
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit():
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    found.append(int(name[1:]))
-        return sorted(found)
-
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/v{version:09d}"
-
-    def read(self) -> DataFrame | None:
-        """The newest committed version."""
-        vs = self.versions()
-        return self.spark.read.parquet(self.version_path(vs[-1])) if vs else None
-
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> int:
-        """Write ``combine(current ∪ updates)`` as the next version; return its number."""
-        vs = self.versions()
-        version = vs[-1] + 1 if vs else 1
-        current = self.read()
-        rows = updates if current is None else current.unionByName(updates)
-        combine(rows).write.mode("overwrite").parquet(self.version_path(version))
-        return version
+        self.path = path
+        self.combine = combine
+
+    def create(self, rows: DataFrame) -> None:
+        """Start the table with ``rows`` (they may be none) unless it exists."""
+        self.combine(rows).write.mode("ignore").parquet(self.path)
+
+    def merge(self, rows: DataFrame) -> None:
+        self.combine(rows).write.mode("append").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        return self.combine(self.spark.read.parquet(self.path))
+
+    def compact(self, new_path: str) -> KeyedTable:
+        self.read().write.mode("errorifexists").parquet(new_path)
+        return KeyedTable(self.spark, new_path, self.combine)

@@ -61,9 +61,9 @@ def run_approx_distinct_authors(spark: SparkSession, tables_dir: str) -> DataFra
 def ingest_commits(spark: SparkSession, extract: DataFrame, table_path: str) -> DataFrame:
     """Upsert a commit-log extract into the keyed commit table at
     ``table_path``; re-running with the same extract changes nothing."""
-    table = KeyedTable(spark, table_path)
-    version = table.merge(extract.select("repo", "commit_id", "authored_at", "author", "refs", "subject"), R.merge_commits)
-    return spark.read.parquet(table.version_path(version))
+    table = KeyedTable(spark, table_path, R.merge_commits)
+    table.merge(extract.select("repo", "commit_id", "authored_at", "author", "refs", "subject"))
+    return table.read()
 
 
 def run_ingest_commit_log(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:

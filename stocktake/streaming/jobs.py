@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from stocktake.operators.logs import clean_logs
 from stocktake.operators.repos import OUTCOME_RANK, classify_syncs, pull_outcome
 from stocktake.functions.text import nonempty_line_count
 from stocktake.plans.keyed import KeyedTable
+from stocktake.schemas import TABLES
 from stocktake.session import fresh_dir, use_utc
 from stocktake.sources.tables import stream_table
-from stocktake.streaming.history import dedup_history_stream, dedup_history_within
+from stocktake.streaming.history import copy_spans, dedup_history_stream, history_of, merge_spans
 from stocktake.streaming.runner import drain, start_append, start_batches
 
 
@@ -24,15 +27,29 @@ def run_dedup_history_stream(spark: SparkSession, tables_dir: str, out_dir: str
     return spark.read.parquet(f"{out}/table")
 
 
+def _upserted(
+    spark: SparkSession, tables_dir: str, name: str, out: str, rows: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Stream table ``name`` through ``rows`` into a keyed table under ``out``;
+    return its current rows."""
+    table = KeyedTable(spark, f"{out}/table", combine)
+    table.create(rows(spark.createDataFrame([], TABLES[name])))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(rows(batch))
+
+    drain(start_batches(stream_table(spark, tables_dir, name), merge, f"{out}/_checkpoint"))
+    return table.read()
+
+
 def run_dedup_history_horizon(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, horizon: str = "6 hours"
 ) -> DataFrame:
-    """Streaming de-duplication whose state is bounded by an event-time horizon."""
+    """Stream ``clip_events`` into a history in which a text appears again once
+    it was not copied for ``horizon``. Late events count like others."""
     use_utc(spark)
     out = out_dir or fresh_dir(spark, "history_horizon")
-    df = dedup_history_within(stream_table(spark, tables_dir, "clip_events"), horizon)
-    drain(start_append(df, f"{out}/table", f"{out}/_checkpoint"))
-    return spark.read.parquet(f"{out}/table")
+    return history_of(_upserted(spark, tables_dir, "clip_events", out, lambda events: copy_spans(events, horizon), merge_spans))
 
 
 def run_clean_logs_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,14 +106,7 @@ def run_latest_repo_state(spark: SparkSession, tables_dir: str, out_dir: str | N
     holding the newest successful status and the newest pull outcome."""
     use_utc(spark)
     out = out_dir or fresh_dir(spark, "repo_state")
-    table = KeyedTable(spark, f"{out}/table")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(_merge_repo_state(_repo_state_rows(batch)), _merge_repo_state)
-
-    drain(start_batches(stream_table(spark, tables_dir, "repo_checks"), merge, f"{out}/_checkpoint"))
-    current = table.read()
-    return repo_state_view(current) if current is not None else spark.createDataFrame([], "repo string, status_at timestamp, changes bigint, pull_at timestamp, pull_outcome string")
+    return repo_state_view(_upserted(spark, tables_dir, "repo_checks", out, _repo_state_rows, _merge_repo_state))
 
 
 ENV_STATE_COLUMNS = ["env_id", "captured_at", "platform", "lock_doc", "watch_doc"]
@@ -114,13 +124,4 @@ def run_upsert_env_state(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Merge ``env_configs`` read as a stream into a current-state table keyed by env_id."""
     use_utc(spark)
     out = out_dir or fresh_dir(spark, "env_state")
-    table = KeyedTable(spark, f"{out}/table")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(_merge_env_state(batch.select(*ENV_STATE_COLUMNS)), _merge_env_state)
-
-    drain(start_batches(stream_table(spark, tables_dir, "env_configs"), merge, f"{out}/_checkpoint"))
-    current = table.read()
-    if current is None:
-        return spark.createDataFrame([], "env_id bigint, captured_at timestamp, platform string, lock_doc string, watch_doc string")
-    return current.select(*ENV_STATE_COLUMNS)
+    return _upserted(spark, tables_dir, "env_configs", out, lambda captures: captures.select(*ENV_STATE_COLUMNS), _merge_env_state).select(*ENV_STATE_COLUMNS)

@@ -367,3 +367,44 @@ def test_cache_ttl_boundary(spark):
     cat = spark.createDataFrame([("b", "p", "k2", "2")], "ref string, platform string, package string, version string")
     got = sorted((r.package, r.version, r.from_cache) for r in D.resolve_keys(keys, cache, cat, as_of, 3600).collect())
     assert got == [("k1", "1", True), ("k2", "2", False)]
+
+
+def test_only_misses_reach_the_resolver(spark):
+    from stocktake.operators.resolve import resolve_batched
+
+    key = "ref string, platform string, package string"
+    keys = spark.createDataFrame([("b", "p", k) for k in ("fresh", "stale", "new", "unknown")], key)
+    cache = spark.createDataFrame([("b", "p", "fresh", "1", 90), ("b", "p", "stale", "1", 10)], f"{key}, version string, fetched_at long")
+
+    def lookup(asked):
+        assert ("b", "p", "fresh") not in asked
+        return {k: "2" for k in asked if k[2] != "unknown"}
+
+    def resolver(misses):
+        return resolve_batched(misses, D.KEY, lookup, lambda k: "asked alone", value_col="version")
+
+    got = D.resolve_misses(keys, cache, resolver, as_of=100, ttl=50).collect()
+    assert sorted((r.package, r.version, r.from_cache, r.fetched_at) for r in got) == [
+        ("fresh", "1", True, 90), ("new", "2", False, 100), ("stale", "2", False, 100)]
+
+
+def test_manifest_with_another_separator(spark):
+    from stocktake.sources.manifests import parse_manifests
+
+    rows = spark.createDataFrame([(1, 1, None, "pins", "a=1\nb = 2=3\nc")], "snapshot_id long, env_id long, taken_at timestamp, layout string, text string")
+    assert sorted((r.package, r.version) for r in parse_manifests(rows, "=").collect()) == [("a", "1"), ("b", "2=3")]
+
+
+def test_health_check_without_cache(spark, small_dir):
+    import os
+    import tempfile
+
+    from stocktake.plans import drift
+
+    out = tempfile.mkdtemp(prefix="health-") + "/run"
+    rows = drift.run_env_health_check(spark, small_dir, out_dir=out, use_cache=False)
+    plain = drift.run_version_drift(spark, small_dir)
+    assert rows.filter("current_cached or latest_cached").count() == 0 and not os.path.exists(f"{out}/version_cache")
+    assert rows.select(plain.columns).exceptAll(plain).count() == 0 and plain.exceptAll(rows.select(plain.columns)).count() == 0
+    outdated = drift.run_version_drift(spark, small_dir, updates_only=True)
+    assert outdated.exceptAll(plain.filter("status = 'outdated'")).count() == 0 and outdated.count() == plain.filter("status = 'outdated'").count()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stocktake.operators import history as H
 from stocktake.operators.logs import clean_logs
 from stocktake.operators.repos import classify_syncs
+from stocktake.plans.keyed import KeyedTable
 from stocktake.schemas import ENV_CONFIGS
 from stocktake.sources.tables import read_table
 from stocktake.streaming import jobs
@@ -80,11 +81,37 @@ def test_repo_state_replayed_merge_is_stable(spark, small_dir):
     assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, again), key=repr)
 
 
-def test_horizon_dedup_keeps_every_pair(spark, small_dir):
-    got = jobs.run_dedup_history_horizon(spark, small_dir, horizon="6 hours")
+def test_horizon_history_is_the_same_for_any_arrival_order(spark):
+    # Made-up copies: hours after the first of January, in order of time.
+    copies = [("u", 0, "a"), ("u", 5, "a"), ("u", 10, "a"), ("u", 17, "a"), ("u", 1, "late"), ("v", 6, "a"), ("u", None, "a"), ("u", 500, "b")]
+    start = dt.datetime(2024, 1, 1)
+    rows = [(o, i, None if h is None else start + dt.timedelta(hours=h), "copy", t) for i, (o, h, t) in enumerate(copies)]
+    want = {("u", "a", 0), ("u", "a", 3), ("u", "late", 4), ("v", "a", 5), ("u", "a", 6), ("u", "b", 7)}
+    for batches in ([rows], [[r] for r in reversed(rows)], [rows[5:], rows[2:5], rows[:2]]):
+        work = tempfile.mkdtemp(prefix="horizon-")
+        for batch in batches:
+            spark.createDataFrame(batch, "owner string, seq long, ts timestamp, action string, content string").write.mode("append").parquet(
+                f"{work}/clip_events.parquet"
+            )
+            got = jobs.run_dedup_history_horizon(spark, work, out_dir=f"{work}/out")
+        found = [(r.owner, r.text, r.seq) for r in got.collect()]
+        assert len(found) == len(want) and set(found) == want
+
+
+def test_horizon_history_has_every_text(spark, small_dir):
+    got = jobs.run_dedup_history_horizon(spark, small_dir).select("owner", "text").distinct()
     exact = H.dedup_history(read_table(spark, small_dir, "clip_events")).select("owner", "text").distinct()
-    assert got.select("owner", "text").distinct().exceptAll(exact).count() == 0
-    assert got.count() >= exact.count() - got.filter(F.col("ts").isNull()).count()
+    assert got.exceptAll(exact).count() == 0 and exact.exceptAll(got).count() == 0
+
+
+def test_compacted_table_has_the_same_rows(spark):
+    work = tempfile.mkdtemp(prefix="keyed-")
+    table = KeyedTable(spark, f"{work}/t", lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")))
+    for v in (2, 3, 1):
+        table.merge(spark.createDataFrame([("a", v), ("b", -v)], "k string, v int"))
+    small = table.compact(f"{work}/small")
+    assert spark.read.parquet(small.path).count() == 2
+    assert sorted(map(tuple, small.read().collect())) == sorted(map(tuple, table.read().collect())) == [("a", 3), ("b", -1)]
 
 
 def test_new_checkpoint_on_an_old_table_keeps_all_rows(spark):
