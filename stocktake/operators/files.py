@@ -63,22 +63,25 @@ def directory_sizes(listing: DataFrame) -> DataFrame:
     """Bytes and file count under every directory at every depth below each
     root (the root is depth 0), summed over all descendants.
 
-    Each file contributes one row per ancestor directory at or below its
-    root; the per-directory sums are combined map-side, which matters for the
-    root itself, to which every file contributes.
+    Files are first totalled per parent directory, so what is expanded to all
+    ancestors, and grouped again, is one row per directory instead of per file.
     """
     files = distinct_files(listing, "root", "size").filter(is_under(F.col("path"), F.col("root")))
-    segs = F.split(relative_to(F.col("path"), F.col("root")), "/")
+    totals = files.groupBy("root", parent(F.col("path")).alias("parent")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum(F.coalesce("size", F.lit(0))).alias("bytes")
+    )
+    segs = F.split(relative_to(F.col("parent"), F.col("root")), "/")
+    deepest = F.when(F.col("parent") == F.col("root"), 0).otherwise(F.size(segs))
     dirs = F.transform(
-        F.sequence(F.lit(0), F.size(segs) - 1),
+        F.sequence(F.lit(0), deepest),
         lambda i: F.struct(
             i.cast("int").alias("depth"),
             F.when(i == 0, F.col("root")).otherwise(F.concat_ws("/", F.col("root"), F.array_join(F.slice(segs, 1, i), "/"))).alias("dir"),
         ),
     )
-    exploded = files.select("root", F.coalesce("size", F.lit(0)).alias("size"), F.explode(dirs).alias("d"))
+    exploded = totals.select("root", "files", "bytes", F.explode(dirs).alias("d"))
     return exploded.groupBy("root", F.col("d.dir").alias("dir"), F.col("d.depth").alias("depth")).agg(
-        F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes")
+        F.sum("files").alias("files"), F.sum("bytes").alias("bytes")
     )
 
 
@@ -167,15 +170,20 @@ def files_in_repos(files: DataFrame, repos: DataFrame) -> DataFrame:
 
 def files_by_repo(listing: DataFrame, repos: DataFrame, limit_bytes: int = LARGE_BYTES) -> DataFrame:
     """Per repository: files, bytes, bytes inside ``.git`` and large files
-    outside it."""
-    j = files_in_repos(distinct_files(listing, "size"), repos)
-    in_git = has_segment(F.col("rel"), [".git"])
-    size = F.coalesce("size", F.lit(0))
-    return j.groupBy("repo").agg(
+    outside it. Files are totalled per directory before they meet the
+    repositories; those named ``.git`` themselves apart from the others."""
+    name = F.when(basename(F.col("path")) == ".git", "/.git").otherwise("/")
+    totals = distinct_files(listing, "size").groupBy(F.concat(parent(F.col("path")), name).alias("path")).agg(
         F.count(F.lit(1)).alias("files"),
-        F.sum(size).alias("bytes"),
-        F.sum(F.when(in_git, size).otherwise(F.lit(0))).alias("git_bytes"),
-        F.count_if(~in_git & (F.col("size") > limit_bytes)).alias("large"),
+        F.sum(F.coalesce("size", F.lit(0))).alias("bytes"),
+        F.count_if(F.col("size") > limit_bytes).alias("large"),
+    )
+    in_git = has_segment(F.col("rel"), [".git"])
+    return files_in_repos(totals, repos).groupBy("repo").agg(
+        F.sum("files").alias("files"),
+        F.sum("bytes").alias("bytes"),
+        F.sum(F.when(in_git, F.col("bytes")).otherwise(F.lit(0))).alias("git_bytes"),
+        F.sum(F.when(in_git, F.lit(0)).otherwise(F.col("large"))).alias("large"),
     )
 
 

@@ -15,6 +15,8 @@ from stocktake.operators import records as RC
 from stocktake.operators import repos as R
 from stocktake.operators import snapshots as S
 from stocktake.operators.logs import clean_logs
+from stocktake.operators.resolve import resolve_batched
+from stocktake.schemas import FILE_LISTING
 from stocktake.sources.link_trees import walk_links
 from stocktake.sources.locks import lock_fields
 from stocktake.sources.manifests import parse_manifests
@@ -370,8 +372,6 @@ def test_cache_ttl_boundary(spark):
 
 
 def test_only_misses_reach_the_resolver(spark):
-    from stocktake.operators.resolve import resolve_batched
-
     key = "ref string, platform string, package string"
     keys = spark.createDataFrame([("b", "p", k) for k in ("fresh", "stale", "new", "unknown")], key)
     cache = spark.createDataFrame([("b", "p", "fresh", "1", 90), ("b", "p", "stale", "1", 10)], f"{key}, version string, fetched_at long")
@@ -389,8 +389,6 @@ def test_only_misses_reach_the_resolver(spark):
 
 
 def test_manifest_with_another_separator(spark):
-    from stocktake.sources.manifests import parse_manifests
-
     rows = spark.createDataFrame([(1, 1, None, "pins", "a=1\nb = 2=3\nc")], "snapshot_id long, env_id long, taken_at timestamp, layout string, text string")
     assert sorted((r.package, r.version) for r in parse_manifests(rows, "=").collect()) == [("a", "1"), ("b", "2=3")]
 
@@ -408,3 +406,25 @@ def test_health_check_without_cache(spark, small_dir):
     assert rows.select(plain.columns).exceptAll(plain).count() == 0 and plain.exceptAll(rows.select(plain.columns)).count() == 0
     outdated = drift.run_version_drift(spark, small_dir, updates_only=True)
     assert outdated.exceptAll(plain.filter("status = 'outdated'")).count() == 0 and outdated.count() == plain.filter("status = 'outdated'").count()
+
+
+def test_failed_batches_are_asked_key_by_key(spark):
+    def many(keys):
+        raise RuntimeError("service refuses batches")
+
+    def one(key):
+        if key == ("bad",):
+            raise RuntimeError("no such key")
+        return key[0].upper()
+
+    got = resolve_batched(spark.createDataFrame([("a",), ("b",), ("bad",)], "k string"), ["k"], many, one)
+    assert sorted(map(tuple, got.collect()), key=str) == [("a", "A", "single"), ("b", "B", "single"), ("bad", None, "failed")]
+
+
+def test_files_named_like_the_repository_folder(spark):
+    rows = [("/r/p/.git", 5), ("/r/p/.git/x", 7), ("/r/p/a", 60), ("/r/p/s/b", 1), ("/r//c", None), ("/r/p/s/.git", 70)]
+    listing = spark.createDataFrame([(p, "/r", "file", s, False, None) for p, s in rows], FILE_LISTING)
+    repos = spark.createDataFrame([("/r/p",), ("/r/p/s",), ("/r/none",)], "repo string")
+    assert sorted(map(tuple, FI.files_by_repo(listing, repos, 50).collect())) == [("/r/p", 5, 143, 82, 1), ("/r/p/s", 2, 71, 70, 0)]
+    assert sorted(map(tuple, FI.directory_sizes(listing).collect())) == [
+        ("/r", "/r", 0, 6, 143), ("/r", "/r/", 1, 1, 0), ("/r", "/r/p", 1, 5, 143), ("/r", "/r/p/.git", 2, 1, 7), ("/r", "/r/p/s", 2, 2, 71)]
