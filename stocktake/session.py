@@ -41,6 +41,8 @@ JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # JSON documents with a repeated key are valid JSON; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Streaming state that grows with the history belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -49,7 +51,7 @@ _PACKAGE_PARENT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 def use_utc(spark: SparkSession) -> SparkSession:
     """Apply the session settings every job relies on (UTC time zone,
-    lenient JSON keys) and make the library importable by local Python
+    lenient JSON keys, streaming state on disk) and make the library importable by local Python
     workers."""
     for key, value in JOB_CONF.items():
         if spark.conf.get(key, None) != value:
