@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.llm import mixing, packing, quality, secret_scan, shingle_join
-from stocktake.llm.graph import written
+from stocktake.llm.graph import numbered, written
 from stocktake.session import use_utc
 from stocktake.sources.tables import table_path
 
@@ -27,10 +27,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80 %
-    of its five-word shingles, and all documents without words."""
-    groups = shingle_join.shingle_components(docs, words=5, percent=80)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep one row of each group that shares 80 % of its five-word shingles,
+    and all rows without words. Of a group the smallest id stays, a null one
+    only if there is no other. Rows are compared by their texts alone: copies
+    under one id leave one row, and different texts under one id all stay."""
+    rows = numbered(docs)
+    groups = shingle_join.shingle_components(rows.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80)
+    placed = rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = placed.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -16,6 +16,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` as a new table with ``_row``, a number of each row. Ids may be
+    null or repeated; these numbers are not, so decisions about single rows can
+    be joined back by them. They are written, because reading the source again
+    could number its rows in another way."""
+    return written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def _lowest(edges: DataFrame) -> DataFrame:
     """Edges (a, b) with the smallest b of each a, or a itself if smaller."""
     least = edges.groupBy("a").agg(F.min("b").alias("low"))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocktake.llm.graph import numbered
+
 WORD = r"[^\x20\x09-\x0D]+"
 SLOTS = 1024  # slices of a source's shuffled order; each is summed on its own
 
@@ -44,7 +46,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, rep
     )
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, repeats: int = 2, seed: int = 17) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, repeats: int = 2, seed: int = 17, also: Sequence[str] = ()) -> DataFrame:
     """Decide how many words of each document go into a mix of sources.
 
     The documents of a source queue in an order shuffled by a hash of their
@@ -58,8 +60,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     ``size`` (words), ``source_size``, ``target``, ``taken`` (words that the
     mix takes, repeats counted) and ``finish`` (of its first copy; null if the
     source has no words). A null text has no words, and null is a source of
-    its own; rows with equal ids and sizes are interchangeable. Other columns
-    are ignored. The order within a source is summed in slices, so that one
+    its own; rows with equal ids and sizes are interchangeable. Of the other
+    columns, those named in ``also`` are returned too. The order within a source is summed in slices, so that one
     source may hold most of the rows.
     """
     order = F.xxhash64(F.lit(seed), F.col("doc_id"))
@@ -68,13 +70,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         F.concat(F.lit("="), F.col("source")).alias("source"),
         word_count(F.col("text")).alias("size"),
         order.alias("_order"),
+        *also,
     ).withColumns({"_key": F.coalesce("source", F.lit("")), "_slot": F.shiftrightunsigned("_order", 54).cast("int")})
     slots = sized.groupBy("_key", "_slot").agg(F.first("source").alias("source"), F.sum("size").alias("_words"))
     targets = source_targets(slots.groupBy("source").agg(F.sum("_words").alias("source_size")), weights, share, repeats)
     before = Window.partitionBy("_key").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     starts = slots.select("_key", "_slot", F.coalesce(F.sum("_words").over(before), F.lit(0)).alias("_start"))
     plan = starts.join(targets.withColumn("_key", F.coalesce("source", F.lit(""))).drop("source"), "_key")
-    ahead = Window.partitionBy("_key", "_slot").orderBy("_order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = Window.partitionBy("_key", "_slot").orderBy("_order", "doc_id", "size", *also).rowsBetween(Window.unboundedPreceding, -1)
     queued = (
         sized.withColumn("_ahead", F.coalesce(F.sum("size").over(ahead), F.lit(0)))
         .join(plan, ["_key", "_slot"])
@@ -93,12 +96,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         "target",
         taken.cast("long").alias("taken"),
         F.when(F.col("target") > 0, (F.col("_ahead") + F.col("size")) / F.col("target")).alias("finish"),
+        *also,
     ).orderBy("finish", "doc_id")
 
 
 def mixed_documents(docs: DataFrame, **how: object) -> DataFrame:
-    """The documents of the mix with all their columns: each as many times as
-    ``mix_sources`` takes it, to the nearest whole document. Ids must be
-    unique for the right rows to be repeated."""
-    times = mix_sources(docs, **how).select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_times")).filter("_times > 0")
-    return docs.join(times, "doc_id").withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    """The documents of the mix with all their columns: each row as many times
+    as ``mix_sources`` takes it, to the nearest whole document. Ids may
+    be null or repeated."""
+    rows = numbered(docs)
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    taken = mix_sources(rows, **how, also=["_row"]).select("_row", times.alias("_times")).filter("_times > 0")
+    return rows.join(taken, "_row").withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
