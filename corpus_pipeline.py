@@ -22,8 +22,7 @@ from stocktake.sources.tables import table_path
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labels = use_utc(spark).read.parquet(table_path(tables_dir, "labels"))
-    kept = quality.score_documents(docs, labels).filter("keep").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return quality.good_documents(docs, labels)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

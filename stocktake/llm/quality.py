@@ -12,7 +12,7 @@ not see, and their calibrated scores are added up.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +26,7 @@ WORDS, THREES, META = 1 << 18, 1 << 15, 256
 CONTENT = WORDS + THREES
 # Letters in lower case; bytes above 127 belong to letters too; all else is a space.
 _LETTERS = np.array([b | 32 if chr(b).isalpha() and b < 128 else b if b > 127 else 32 for b in range(256)], np.uint8)
+LEAST = 0.35  # chance of being good from which a document is kept
 _FEATURES = "doc_id long, content binary, meta binary, good boolean"
 
 
@@ -176,23 +177,17 @@ def co_train(content: Rows, meta: Rows, good: np.ndarray, labelled: np.ndarray,
     return tuple(calibrate(m, v.where(held), good[held]) for m, v in zip(models, views, strict=True))
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = 2500, least: float = 0.35) -> DataFrame:
-    """Add ``content_score``, ``meta_score``, ``quality_score`` (chances that
-    the document is good) and ``keep`` (whether the last reaches ``least``) to
-    the ids of ``docs``.
+def _columns(docs: DataFrame) -> list[str]:
+    return [c for c in ("doc_id", "text", "source", "lang") if c in docs.columns]
 
-    ``labels`` has ``doc_id``, ``quality`` and ``toxic``: good documents have
-    quality 1 and are not toxic. The classifiers are fitted on at most
-    ``sample_rows`` labelled documents and as many others, those with the
-    smallest hash of their id; every document is scored. Labels that are null
-    count as missing. Without labels of both classes every score is 0.5. A null text is empty; ``source`` and ``lang`` may be null or absent.
-    Returns one row per row of ``docs``.
-    """
+
+def _scorer(docs: DataFrame, labels: DataFrame, sample_rows: int) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """Fit the classifiers. The result gives the content, metadata and quality
+    scores of a batch of documents, one row of numbers each."""
     known = labels.filter("quality IS NOT NULL").groupBy("doc_id").agg((F.min(F.col("quality") - F.coalesce("toxic", F.lit(0))) > 0).alias("good"))
-    columns = [c for c in ("doc_id", "text", "source", "lang") if c in docs.columns]
     ids = docs.filter("doc_id IS NOT NULL").select("doc_id").distinct().join(known, "doc_id", "left")
     parts = [ids.filter(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) for kind in ("good IS NOT NULL", "good IS NULL")]
-    some = docs.select(columns).join(F.broadcast(parts[0].unionAll(parts[1])), "doc_id")
+    some = docs.select(_columns(docs)).join(F.broadcast(parts[0].unionAll(parts[1])), "doc_id")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,15 +207,47 @@ def score_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = 2500,
         # Both margins hold the odds of the labelled documents; they count once.
         odds = math.log((good[labelled].sum() + 1) / ((~good[labelled]).sum() + 1))
 
+    def scores(batch: pa.RecordBatch) -> np.ndarray:
+        margins = np.zeros((3, batch.num_rows))
+        if models and batch.num_rows:
+            found = list(features(batch))
+            for k, model in enumerate(models):
+                margins[k] = model.margin(Rows.of([f[k] for f in found]))
+            margins[2] = margins[0] + margins[1] - odds
+        return _chance(margins)
+
+    return scores
+
+def score_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = 2500, least: float = LEAST) -> DataFrame:
+    """Add ``content_score``, ``meta_score``, ``quality_score`` (chances that
+    the document is good) and ``keep`` (whether the last reaches ``least``) to
+    the ids of ``docs``.
+
+    ``labels`` has ``doc_id``, ``quality`` and ``toxic``: good documents have
+    quality 1 and are not toxic. The classifiers are fitted on at most
+    ``sample_rows`` labelled documents and as many others, those with the
+    smallest hash of their id; every document is scored. Labels that are null
+    count as missing. Without labels of both classes every score is 0.5. A null text is empty; ``source`` and ``lang`` may be null or absent.
+    Returns one row per row of ``docs``.
+    """
+    columns = _columns(docs)
+    scores = _scorer(docs, labels, sample_rows)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            margins = np.zeros((3, batch.num_rows))
-            if models and batch.num_rows:
-                found = list(features(batch))
-                for k, model in enumerate(models):
-                    margins[k] = model.margin(Rows.of([f[k] for f in found]))
-                margins[2] = margins[0] + margins[1] - odds
-            yield pa.record_batch([batch.column("doc_id"), *(pa.array(_chance(m)) for m in margins)], names=["doc_id", "content_score", "meta_score", "quality_score"])
+            yield pa.record_batch([batch.column("doc_id"), *(pa.array(s) for s in scores(batch))], names=["doc_id", "content_score", "meta_score", "quality_score"])
 
     scored = docs.select(columns).mapInArrow(score, "doc_id long, content_score double, meta_score double, quality_score double")
     return scored.withColumn("keep", F.col("quality_score") >= least)
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = 2500, least: float = LEAST) -> DataFrame:
+    """The rows of ``docs`` that ``score_documents`` keeps, with all their
+    columns. Each row is judged by itself, so ids may be null or repeated."""
+    scores = _scorer(docs, labels, sample_rows)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(scores(batch)[2] >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -17,6 +17,14 @@ def _docs(spark, rows):
     return spark.createDataFrame([(d, t, "en", "web", len(t or "")) for d, t in rows], SCHEMA)
 
 
+def test_good_documents_without_id_stay(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    unnamed = docs.selectExpr("CAST(NULL AS BIGINT) AS doc_id", *[c for c in docs.columns if c != "doc_id"])
+    kept = corpus_pipeline.keep_good(spark, docs.unionByName(unnamed), small_dir).select("doc_id", "text").collect()
+    named = Counter(r.text for r in kept if r.doc_id is not None)
+    assert named and named == Counter(r.text for r in kept if r.doc_id is None)
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(1, _text(1))] * 5 + [(2, _text(1)), (None, _text(1)), (None, _text(2)), (None, _text(2)), (None, _text(3)), (4, _text(4)), (4, _text(5)), (6, None), (7, "")]
     kept = corpus_pipeline.keep_one_of_each(spark, _docs(spark, rows), "")
