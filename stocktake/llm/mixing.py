@@ -102,9 +102,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
 
 def mixed_documents(docs: DataFrame, **how: object) -> DataFrame:
     """The documents of the mix with all their columns: each row as many times
-    as ``mix_sources`` takes it, to the nearest whole document. Ids may
-    be null or repeated."""
+    as ``mix_sources`` takes it, to the nearest whole document. Documents
+    without words use up nothing of a target and stay once. Ids may be null or
+    repeated."""
     rows = numbered(docs)
-    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
     taken = mix_sources(rows, **how, also=["_row"]).select("_row", times.alias("_times")).filter("_times > 0")
     return rows.join(taken, "_row").withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)

@@ -35,3 +35,9 @@ def test_mix_repeats_rows_with_null_and_repeated_ids(spark):
     rows = [(d, _text(i)) for i, d in enumerate([1, 1, 1, 1, None, None, None, 5])]
     kept = mixing.mixed_documents(_docs(spark, rows), share=2.0)
     assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(rows * 2)
+
+
+def test_mix_keeps_documents_without_words_once(spark):
+    rows = [(1, _text(1)), (2, ""), (3, None), (None, " \n")]
+    kept = mixing.mixed_documents(_docs(spark, rows), share=2.0)
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([*rows, rows[0]])
