@@ -16,6 +16,11 @@ KNOWN = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24,}"
 LEAST_VALUE = 6
 RANDOM = "random"
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
+LEAST_RANDOM = 20
+# Letters and digits between separators, with the padding that ends base 64.
+PART = "[A-Za-z0-9]+(?:={1,2}(?![A-Za-z0-9=]))?"
+MIXED = "[0-9][A-Za-z]|[A-Za-z][0-9]"  # dates beside words have no such pair
+DROP = 4.0  # how far a sum of ratios may fall before the random stretch has ended
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _SPANS = "array<struct<start:int,rank:int,end:int>>"
 
@@ -80,11 +85,51 @@ def fit_characters(labelled: DataFrame) -> list[float]:
     return [round(math.log(chance(True, p) / chance(False, p)), 4) for p in range(side * side)]
 
 
-def randomness(token: Column, model: list[float]) -> Column:
-    """Mean log-likelihood ratio of a token's pairs of characters."""
+def random_stretches(token: Column, at: Column, model: list[float], threshold: float, known: Column) -> Column:
+    """Spans (start, rank, end) of the stretches of ``token``, which starts at
+    ``at`` in its text, that look random.
+
+    A token may join a secret to a path or a name, whose words would hide it in
+    a mean of the whole. So the log-likelihood ratios are summed by part, from
+    separator to separator. A stretch begins where the sum rises above 0 and
+    ends at its highest, once the sum has fallen to 0 or by ``DROP``: short
+    parts of a base 64 string do not end it, ordinary words do. Parts that a
+    ``known`` span overlaps belong to none.
+    """
     table = F.from_json(F.lit(json.dumps(model)), "array<double>")
-    total = F.aggregate(F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0), lambda s, i: s + F.get(table, _pair(token, i)))
-    return total / (F.length(token) - 1)
+    nothing = F.lit(0.0)
+
+    def weigh(part: Column) -> Column:
+        word, pairs = F.substring(token, part["start"] + 1, part["end"] - part["start"]), part["end"] - part["start"] - 1
+        total = bound(word, lambda w: F.aggregate(F.sequence(F.lit(1), pairs), nothing, lambda s, i: s + F.get(table, _pair(w, i))))
+        taken = F.exists(known, lambda k: (k["start"] < at + part["end"]) & (at + part["start"] < k["end"]))
+        ratio = F.when(taken, F.lit(-math.inf)).when(pairs > 0, total).otherwise(nothing)
+        return F.struct(part["start"].alias("start"), part["end"].alias("end"), pairs.alias("pairs"), ratio.alias("ratio"))
+
+    stretch = "struct<start:int,end:int,pairs:int,ratio:double>"
+    end = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit(0).alias("pairs"), F.lit(-math.inf).alias("ratio"))
+    parts = F.concat(F.transform(find_all(token, PART, 0), weigh), F.array(end))
+    none = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit(0).alias("pairs"), nothing.alias("ratio"))
+    begin = F.struct(F.array().cast(f"array<{stretch}>").alias("found"), none.alias("best"), none.alias("now"))
+
+    def step(done: Column, part: Column) -> Column:
+        now, best = done["now"], done["best"]
+        total = now["ratio"] + part["ratio"]
+        over = (total <= 0) | (total < best["ratio"] - DROP)
+        start = F.when(now["ratio"] > 0, now["start"]).otherwise(part["start"])
+        longer = F.struct(start.alias("start"), part["end"].alias("end"), (now["pairs"] + part["pairs"]).alias("pairs"), total.alias("ratio"))
+        return F.struct(
+            F.when(over & (best["ratio"] > 0), F.array_append(done["found"], best)).otherwise(done["found"]).alias("found"),
+            F.when(over, none).when(total > best["ratio"], longer).otherwise(best).alias("best"),
+            F.when(over, none).otherwise(longer).alias("now"),
+        )
+
+    def wanted(s: Column) -> Column:
+        text = F.substring(token, s["start"] + 1, s["end"] - s["start"])
+        return (s["end"] - s["start"] >= LEAST_RANDOM) & (s["ratio"] >= s["pairs"] * threshold) & text.rlike(MIXED)
+
+    found = F.filter(F.aggregate(parts, begin, step, lambda done: done["found"]), wanted)
+    return F.transform(found, lambda s: F.struct((at + s["start"]).alias("start"), F.lit(len(KNOWN)).alias("rank"), (at + s["end"]).alias("end")))
 
 
 def training_tokens(docs: DataFrame, rows: int = 500) -> DataFrame:
@@ -104,24 +149,24 @@ def find_secrets(docs: DataFrame, model: list[float], threshold: float = 1.0) ->
 
     Kinds are ``assign`` (a value of six or more characters given to a
     password, secret, token or key), ``access`` (access key ids), ``hex`` (24
-    or more hexadecimal digits) and ``random``: strings of 20 or more
-    characters, letters and digits among them, whose mean log-likelihood ratio
-    under ``model`` reaches ``threshold`` and that no known form overlaps.
+    or more hexadecimal digits) and ``random``: stretches of 20 or more
+    characters, letters next to digits among them, whose mean log-likelihood ratio
+    under ``model`` reaches ``threshold`` and that no known form overlaps. They
+    reach from separator to separator, see ``random_stretches``.
     Positions count characters; ends are exclusive. A null text has none.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     known = [find_all(text, pattern, i, F.lit(LEAST_VALUE) if kind == "assign" else None, 2 if kind == "assign" else 0) for i, (kind, pattern) in enumerate(KNOWN.items())]
     names = F.array(*[F.lit(k) for k in (*KNOWN, RANDOM)])
-    base = F.col("_known")
 
     def new(span: Column) -> Column:
         token = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        free = ~F.exists(base, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-        return free & bound(token, lambda t: t.rlike("[0-9]") & t.rlike("[A-Za-z]") & (randomness(t, model) >= threshold))
+        found = bound(token, lambda t: random_stretches(t, span["start"], model, threshold, F.col("_known")))
+        return F.when(token.rlike(MIXED), found).otherwise(F.array().cast(_SPANS))
 
     return (
         docs.withColumn("_known", F.concat(*known))
-        .withColumn("_new", F.filter(find_all(text, CANDIDATE, len(KNOWN)), new))
+        .withColumn("_new", F.flatten(F.transform(find_all(text, CANDIDATE, len(KNOWN)), new)))
         .withColumn(
             "secrets",
             F.transform(F.array_sort(F.concat("_known", "_new")), lambda s: F.struct(s["start"], F.get(names, s["rank"]).alias("kind"), s["end"])),
