@@ -63,8 +63,9 @@ def _join_border(local: DataFrame, border: DataFrame, group: Sequence[str]) -> D
     return local.join(F.broadcast(renamed), cond, "left").drop(*[f"_r{i}" for i in range(len(keys))])
 
 
-def group_row_number(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str = "rn") -> DataFrame:
-    """Add ``name``: the 1-based position of each row within its group.
+def group_row_number(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str = "rn", kind: str = "int") -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its group, as
+    ``kind`` (``long`` where a group can pass two billion rows).
 
     ``order`` must make the order total within a group (add a unique
     tie-break), as with ``row_number``.
@@ -77,7 +78,7 @@ def group_row_number(df: DataFrame, group: Sequence[str], order: Sequence[Column
     before = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*group, _SLICE, F.sum("_n").over(before).alias("_off")).filter(F.col("_off").isNotNull())
     out = _join_border(local, offsets, group)
-    return out.withColumn(name, (F.col("_local") + F.coalesce(F.col("_off"), F.lit(0))).cast("int")).drop("_local", "_off", _SLICE)
+    return out.withColumn(name, (F.col("_local") + F.coalesce(F.col("_off"), F.lit(0))).cast(kind)).drop("_local", "_off", _SLICE)
 
 
 def group_previous(
