@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktake.llm import licenses, mixing, packing, quality, recompress, repeats, secret_scan, shingle_join, vectors
+from stocktake.llm import alignment, licenses, mixing, packing, quality, recompress, repeats, secret_scan, shingle_join, vectors
 from stocktake.session import use_utc
 from stocktake.sources.tables import table_path
 
@@ -70,3 +70,10 @@ def run_shingle_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chance of each document to be good, and whether to keep it."""
     return quality.score_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def run_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, tokenized with two vocabularies from TOKENIZER_DIR and
+    aligned token by token."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    return alignment.align_documents(_table(spark, tables_dir, "documents"), *files)
