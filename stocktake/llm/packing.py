@@ -2,37 +2,23 @@
 
 from __future__ import annotations
 
-import base64
 import heapq
 import itertools
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# How byte-level vocabularies of this kind split a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-END_OF_TEXT = "<|endoftext|>"
+from stocktake.llm.tokenizers import byte_tokenizer
+
 PER_GROUP = 1024
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PACKED = f"{PIECES}, sequence_id long, offset long"
 
 
-@lru_cache(maxsize=2)
-def encoder(ranks_file: str) -> object:
-    """Byte-pair encoder from a file of ranks; one per worker process."""
-    import tiktoken
-
-    lines = Path(ranks_file).read_bytes().splitlines()
-    ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line)}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
-
-
 def cuts(size: int, capacity: int) -> list[int]:
     """Where the pieces of a document of ``size`` ids begin, and its end:
     every ``capacity`` ids, and every eighth of that in what remains."""
@@ -42,12 +28,12 @@ def cuts(size: int, capacity: int) -> list[int]:
 
 def pieces(batches: Iterator[pa.RecordBatch], ranks_file: str, capacity: int) -> Iterator[pa.RecordBatch]:
     """Tokenize each text, end it with id 0 and cut it."""
-    tokenizer = encoder(ranks_file)
+    tokenizer = byte_tokenizer(ranks_file)
     for batch in batches:
         columns: list[list] = [[], [], [], [], []]
         for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-            ids = tokenizer.encode(text.as_py() or "", allowed_special={END_OF_TEXT})
-            data = np.array([*ids, 0], "<u4")
+            ids = tokenizer.encode(text.as_py() or "", special=True)
+            data = np.append(ids, 0).astype("<u4")
             edges = cuts(len(data), capacity)
             for start, end in itertools.pairwise(edges):
                 part = data[start:end]
@@ -111,7 +97,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = 1024) -> Da
     numbers), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.
     A null text is empty and gives the final 0 alone. Repeated rows are packed
     each. Other columns are ignored. ``ranks_file`` is a tiktoken rank file
-    that all workers can read.
+    that all workers can read (see ``ByteTokenizer``).
     """
     groups = docs.count() // PER_GROUP + 1
     cut = docs.select("doc_id", "text").mapInArrow(lambda batches: pieces(batches, ranks_file, capacity), PIECES)

@@ -103,9 +103,12 @@ def _chance(margin: np.ndarray) -> np.ndarray:
 
 def evidence(rows: Rows, good: np.ndarray, width: int, least: float = 5.0) -> np.ndarray:
     """How much likelier each feature is in good documents than in others, as a
-    logarithm; 0 where the shares differ by fewer than ``least`` standard errors."""
+    logarithm; 0 where the shares differ by fewer than ``least`` standard errors.
+    With few documents not even a feature that separates them reaches that; then
+    nine tenths of what such a feature reaches are enough."""
     is_good = np.repeat(good, rows.size)
     n = np.array([max(1, good.sum()), max(1, (~good).sum())])
+    least = min(least, 0.9 / math.sqrt((1 / n).sum() * n.prod()) * n.sum())
     count = np.stack([np.bincount(rows.flat[is_good], minlength=width), np.bincount(rows.flat[~is_good], minlength=width)])
     share = count / n[:, None]
     both = count.sum(0) / n.sum()
@@ -155,10 +158,14 @@ def co_train(content: Rows, meta: Rows, good: np.ndarray, labelled: np.ndarray,
     calibration. Per round each passes on the surest ``passed`` share of the
     documents without label, as many of each class as it finds, but none that
     the other takes for the opposite: metadata cannot see abuse in a text, and
-    would teach the other classifier to overlook it."""
+    would teach the other classifier to overlook it. Where the labels are too
+    few for both parts to hold both classes, all serve for both."""
     held = labelled & (np.cumsum(labelled) % 4 == 0)
+    trained = labelled & ~held
+    if min(len(np.unique(good[part])) for part in (held, trained)) < 2:
+        held = trained = labelled
     views, widths = (content, meta), (CONTENT, META)
-    known = [labelled & ~held, labelled & ~held]
+    known = [trained, trained]
     label = [good.copy(), good.copy()]
     models: list[Linear] = []
     for step in range(rounds + 1):
@@ -196,10 +203,12 @@ def _scorer(docs: DataFrame, labels: DataFrame, sample_rows: int) -> Callable[[p
                 [batch.column("doc_id"), *(pa.array([f[k].tobytes() for f in found], pa.binary()) for k in (0, 1)), batch.column("good")], names=["doc_id", "content", "meta", "good"]
             )
 
-    rows = some.mapInArrow(describe, _FEATURES).orderBy("doc_id").collect()
+    # Rows that share an id count once, however many there are.
+    first = F.min(F.struct("content", "meta", "good")).alias("first")
+    rows = some.mapInArrow(describe, _FEATURES).groupBy("doc_id").agg(first).select("doc_id", "first.*").orderBy("doc_id").collect()
     labelled = np.array([r["good"] is not None for r in rows], bool)
     good = np.array([bool(r["good"]) for r in rows], bool)
-    if len(set(good[labelled].tolist())) < 2 or labelled.sum() < 16:
+    if len(np.unique(good[labelled])) < 2:
         models = None
     else:
         content, meta = (Rows.of([np.frombuffer(r[c], np.uint32) for r in rows]) for c in ("content", "meta"))
@@ -218,6 +227,7 @@ def _scorer(docs: DataFrame, labels: DataFrame, sample_rows: int) -> Callable[[p
 
     return scores
 
+
 def score_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = 2500, least: float = LEAST) -> DataFrame:
     """Add ``content_score``, ``meta_score``, ``quality_score`` (chances that
     the document is good) and ``keep`` (whether the last reaches ``least``) to
@@ -227,7 +237,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = 2500,
     quality 1 and are not toxic. The classifiers are fitted on at most
     ``sample_rows`` labelled documents and as many others, those with the
     smallest hash of their id; every document is scored. Labels that are null
-    count as missing. Without labels of both classes every score is 0.5. A null text is empty; ``source`` and ``lang`` may be null or absent.
+    count as missing. Without labels of both classes every score is 0.5. A null
+    text is empty; ``source`` and ``lang`` may be null or absent.
     Returns one row per row of ``docs``.
     """
     columns = _columns(docs)

@@ -97,7 +97,7 @@ def branch_and_bound(k: int, block: int = 16, together: int = 256) -> Callable:
             return _find_large(query_ids, queries, ids, data, k)
         order = np.argsort(-(data**2).sum(axis=0), kind="stable")
         columns, queries = np.ascontiguousarray(data[:, order].T), queries[:, order]
-        edges = [*range(0, len(columns), block), len(columns)]
+        edges = [0, *range(block, len(columns), block), len(columns)]
         left = [np.sqrt((columns[e:] ** 2).sum(axis=0)) for e in edges[1:]]
         ahead = [np.sqrt((queries[:, e:] ** 2).sum(axis=1)) for e in edges[1:]]
         out = []
