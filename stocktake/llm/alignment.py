@@ -94,8 +94,10 @@ class Aligned:
         byte ``start`` at which they begin to overlap."""
         a = pd.DataFrame({"start": self.end_a - self.vocabularies.width_a[self.a], "a": np.arange(len(self.a))})
         b = pd.DataFrame({"start": self.end_b - self.vocabularies.width_b[self.b], "b": np.arange(len(self.b))})
-        both = pd.concat([pd.merge_asof(a, b, on="start"), pd.merge_asof(b, a, on="start")])
-        return both.sort_values("start", kind="stable").drop_duplicates("start")
+        both = pd.concat([pd.merge_asof(a, b, on="start"), pd.merge_asof(b, a, on="start")], ignore_index=True)
+        both = both.take(np.argsort(both["start"].to_numpy(), kind="stable"))
+        # Tokens that start together are found from both sides.
+        return both[np.diff(both["start"].to_numpy(), prepend=-1) > 0]
 
     @cached_property
     def groups(self) -> tuple[np.ndarray, np.ndarray]:
