@@ -15,6 +15,7 @@ from stocktake.schemas import TABLES
 from stocktake.session import fresh_dir, use_utc
 from stocktake.sources.tables import stream_table
 from stocktake.streaming.history import copy_spans, dedup_history_stream, history_of, merge_spans
+from stocktake.streaming.horizon import LISTED, bounded_history, open_spans
 from stocktake.streaming.runner import drain, start_append, start_batches
 
 
@@ -52,6 +53,18 @@ def run_dedup_history_horizon(
     return history_of(_upserted(spark, tables_dir, "clip_events", out, lambda events: copy_spans(events, horizon), merge_spans))
 
 
+def run_bounded_history(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, horizon: str = "6 hours", delay: str = "6 hours"
+) -> DataFrame:
+    """Like ``run_dedup_history_horizon`` for events that are at most ``delay``
+    late: the stream only keeps state about recent texts, and appends each entry
+    once. Entries that later events could still change come from that state."""
+    use_utc(spark)
+    out = out_dir or fresh_dir(spark, "history_bounded")
+    drain(start_append(bounded_history(stream_table(spark, tables_dir, "clip_events"), horizon, delay), f"{out}/table", f"{out}/_checkpoint"))
+    return spark.read.schema(LISTED).parquet(f"{out}/table").unionByName(open_spans(spark, f"{out}/_checkpoint"))
+
+
 def run_clean_logs_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean ``log_messages`` as a stream: every line to ``lines``, and the
     lines of unknown categories also to the side output ``invalid``."""
