@@ -10,20 +10,20 @@ inside an Arrow-batched function; the rows are exploded in Spark.
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from stocktake.functions.deep_json import dumps, loads
+
 LINK_TYPE = ArrayType(StructType([StructField("title", StringType(), True), StructField("url", StringType(), True)]))
 
 
 def _text(value) -> str | None:
     if value is None:
         return None
-    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+    text = value if isinstance(value, str) else dumps(value)
     # Half of a surrogate pair, as from a lone \\ud83d escape, is not a character.
     return text.encode("utf-8", "replace").decode()
 
@@ -34,8 +34,8 @@ def walk_links(body: str | None) -> list[tuple[str | None, str | None]] | None:
     if body is None:
         return None
     try:
-        doc = json.loads(body)
-    except (ValueError, RecursionError):
+        doc = loads(body)
+    except ValueError:
         return None
     found = []
     stack = [doc]
