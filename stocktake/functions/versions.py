@@ -38,6 +38,14 @@ def numeric_parts(v: Column) -> Column:
     )
 
 
+def significant_parts(v: Column) -> Column:
+    """``numeric_parts`` without zeros at the end, so that plain comparison of
+    two arrays orders versions of any length."""
+    parts = numeric_parts(v)
+    used = F.array_max(F.transform(parts, lambda x, i: F.when(x["d"] != "", i + 1).otherwise(0)))
+    return F.slice(parts, F.lit(1), used)
+
+
 def suffix(v: Column) -> Column:
     return F.regexp_extract(v, _SPLIT, 2)
 

@@ -210,6 +210,25 @@ def validate_listing(listing: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason).drop("_p", "_n")
 
 
+def cache_cleanup(listing: DataFrame, inodes: DataFrame) -> DataFrame:
+    """Per home: the files in its ``.cache`` folder, how many of them the second
+    scan does not know, and the disk space that deleting all frees or leaves.
+    A stored file is freed only if all its hard links are among them. The name
+    with the smallest path decides links and blocks, as in ``storage_by_user``."""
+    home = F.col("root").rlike(r"^/home/[^/]+\z") & F.startswith(F.col("path"), F.concat("root", F.lit("/.cache/")))
+    cached = listing.filter((F.col("kind") == "file") & home).select("root", "path").distinct()
+    first = F.min(F.struct("path", "links", F.coalesce("blocks", F.lit(0)).alias("blocks"))).alias("f")
+    stored = inodes.groupBy("inode").agg(first).select("inode", "f.links", (512 * F.col("f.blocks")).alias("bytes"))
+    names = cached.join(inodes.select("path", "inode"), "path", "left").groupBy("root", "inode").agg(F.count(F.lit(1)).alias("names"))
+    freed = F.col("names") >= F.col("links")
+    return names.join(stored, "inode", "left").groupBy("root").agg(
+        F.sum("names").alias("files"),
+        F.sum(F.when(F.col("inode").isNull(), F.col("names")).otherwise(0)).alias("unknown"),
+        F.sum(F.when(freed, F.col("bytes")).otherwise(0)).alias("freed_bytes"),
+        F.sum(F.when(~freed, F.col("bytes")).otherwise(0)).alias("kept_bytes"),
+    )
+
+
 def storage_by_user(inodes: DataFrame) -> DataFrame:
     """Disk space per owning user, with a file of several hard links counted
     once. The name with the smallest path decides owner, links and blocks."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.operators import drift as D
+from stocktake.operators import updates as U
 from stocktake.session import fresh_dir, use_utc
 from stocktake.sources.locks import extract_locks
 from stocktake.sources.tables import read_table
@@ -177,3 +178,26 @@ def run_catalog_revision_diff(
     spark: SparkSession, tables_dir: str, ref_a: str = "stable-23.11", ref_b: str = "unstable"
 ) -> DataFrame:
     return D.catalog_diff(read_table(spark, tables_dir, "pkg_catalog"), ref_a, ref_b)
+
+
+def run_resolve_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every key that the newest watchlists need, with its catalog version or null."""
+    keys = D.needed_keys(D.watch_entries(_latest(spark, tables_dir)))
+    return keys.join(read_table(spark, tables_dir, "pkg_catalog").select(*D.KEY, "version"), D.KEY, "left")
+
+
+def run_outdated_since(spark: SparkSession, tables_dir: str, as_of: int = D.AS_OF) -> DataFrame:
+    """Since when each environment's outdated packages have had an update."""
+    catalog = read_table(spark, tables_dir, "pkg_catalog")
+    drift = D.compare_entries(D.watch_entries(_latest(spark, tables_dir)), catalog.select(*D.KEY, "version"))
+    locks = extract_locks(read_table(spark, tables_dir, "env_configs").select("lock_doc").distinct())
+    return U.outdated_since(drift, locks, catalog, as_of)
+
+
+def run_lock_update_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of watched packages before and after each lock update."""
+    use_utc(spark)
+    captures = D.distinct_captures(read_table(spark, tables_dir, "env_configs"))
+    updates = D.lock_updates(D.capture_locks(captures))
+    entries = D.watch_entries(captures.join(updates, ["env_id", "captured_at"], "left_semi"))
+    return U.lock_update_effects(updates, entries, read_table(spark, tables_dir, "pkg_catalog"))

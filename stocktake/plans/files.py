@@ -90,3 +90,8 @@ def run_load_file_listing(spark: SparkSession, tables_dir: str, out_dir: str | N
 def run_storage_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Charge shared storage to users by the blocks their files take."""
     return FI.storage_by_user(read_table(use_utc(spark), tables_dir, "file_inodes"))
+
+
+def run_cache_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disk space that each home gets back when its cache is deleted."""
+    return FI.cache_cleanup(_listing(spark, tables_dir), read_table(spark, tables_dir, "file_inodes"))
