@@ -95,21 +95,23 @@ def threads(turns: DataFrame) -> DataFrame:
     return placed.withColumn("parent_id", F.nullif(F.col("node_id") - 1, F.lit(0))).withColumn("score", F.lit(None).cast("double"))
 
 
-def _climb(messages: DataFrame) -> list[DataFrame]:
-    """What each message knows of its ancestors after each round (see
-    ``best_branches``): ``above``, the last known one, and ``total`` and
-    ``depth`` over all known ones."""
-    known = messages.select("tree", "node", F.lit(True).alias("known"))
-    first = messages.join(known.select("tree", F.col("node").alias("parent"), "known"), ["tree", "parent"], "left")
-    rounds = [written(first.select("tree", "node", F.when(F.col("known"), F.col("parent")).alias("above"), "total", F.lit(1).cast("long").alias("depth")), "branches")]
-    before = None
-    while (climbing := rounds[-1].filter("above IS NOT NULL").count()) not in (0, before):
+def _climb(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """What each message knows of its ancestors (see ``best_branches``):
+    ``above``, the last known one, and ``total`` and ``depth`` over all known
+    ones. First, for each round, the messages that have not found their root
+    yet; then all that have."""
+    known = messages.select("tree", F.col("node").alias("parent"), F.lit(True).alias("known"))
+    linked = messages.join(known, ["tree", "parent"], "left")
+    made = written(linked.select("tree", "node", F.when(F.col("known"), F.col("parent")).alias("above"), "total", F.lit(1).cast("long").alias("depth")), "branches")
+    rounds, settled, before = [made.filter("above IS NOT NULL")], made.filter("above IS NULL"), None
+    while (climbing := rounds[-1].count()) not in (0, before):
         before, now = climbing, rounds[-1]
-        upper = now.select("tree", F.col("node").alias("above"), F.col("above").alias("next"), F.col("total").alias("more"), F.col("depth").alias("higher"))
-        joined = now.join(upper, ["tree", "above"], "left")
-        total, depth = F.col("total") + F.coalesce("more", F.lit(0.0)), F.col("depth") + F.coalesce("higher", F.lit(0))
-        rounds.append(written(joined.select("tree", "node", F.col("next").alias("above"), total.alias("total"), depth.alias("depth")), "branches"))
-    return rounds
+        upper = now.unionByName(settled).select("tree", F.col("node").alias("above"), F.col("above").alias("next"), F.col("total").alias("more"), F.col("depth").alias("higher"))
+        joined = now.join(upper, ["tree", "above"])
+        made = written(joined.select("tree", "node", F.col("next").alias("above"), (F.col("total") + F.col("more")).alias("total"), (F.col("depth") + F.col("higher")).alias("depth")), "branches")
+        rounds.append(made.filter("above IS NOT NULL"))
+        settled = settled.unionByName(made.filter("above IS NULL"))
+    return rounds, settled
 
 
 def best_branches(messages: DataFrame, best: int = 1) -> DataFrame:
@@ -119,22 +121,24 @@ def best_branches(messages: DataFrame, best: int = 1) -> DataFrame:
 
     In round ``k`` every message knows what lies up to 2^k answers above it, and
     asks the last of these for the next 2^k: trees of depth ``d`` take log2(d)
-    self-joins, whose rows are ids and sums alone. The chosen leaves collect
-    their ancestors through the same rounds. Equal scores go to the longer path,
+    self-joins, whose rows are ids and sums alone, and a message that knows its
+    root takes no part any more. The chosen leaves collect their ancestors
+    through the same rounds. Equal scores go to the longer path,
     then to the smaller id.
     """
-    rounds = _climb(messages)
-    answered = rounds[0].filter("above IS NOT NULL").select("tree", F.col("above").alias("node")).distinct()
-    leaves = rounds[-1].filter("above IS NULL").join(answered, ["tree", "node"], "left_anti")
+    rounds, settled = _climb(messages)
+    answered = rounds[0].select("tree", F.col("above").alias("node")).distinct()
+    leaves = settled.join(answered, ["tree", "node"], "left_anti")
     scored = leaves.select("tree", F.col("node").alias("leaf"), (F.col("total") / F.col("depth")).alias("score"), "depth")
     order = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("depth"), "leaf")
-    path = scored.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= best).drop("depth")
-    path = path.withColumns({"node": F.col("leaf"), "above_leaf": F.lit(0).cast("long")})
+    path = scored.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= best)
+    path = written(path.withColumns({"node": F.col("leaf"), "above_leaf": F.lit(0).cast("long")}), "paths")
     for k, known in enumerate(rounds[:-1]):
-        step = path.join(known.select("tree", "node", "above"), ["tree", "node"])
-        reached = F.array(F.struct("node", "above_leaf"), F.struct(F.col("above").alias("node"), (F.col("above_leaf") + 2**k).alias("above_leaf")))
-        path = step.select("tree", "leaf", "place", "score", F.inline(reached)).filter("node IS NOT NULL")
-    return path
+        # Messages with more than 2^k on their way from the root bring one more each.
+        climbing = path.filter(F.col("depth") - F.col("above_leaf") > 2**k).join(known.select("tree", "node", "above"), ["tree", "node"])
+        reached = climbing.withColumns({"node": F.col("above"), "above_leaf": F.col("above_leaf") + 2**k}).select(path.columns)
+        path = written(path.unionByName(reached), "paths")
+    return path.drop("depth")
 
 
 def format_conversations(messages: DataFrame, template: ChatTemplate | None = None, best: int = 1) -> DataFrame:
