@@ -23,40 +23,55 @@ MIXED = "[0-9][A-Za-z]|[A-Za-z][0-9]"  # dates beside words have no such pair
 DROP = 4.0  # how far a sum of ratios may fall before the random stretch has ended
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _SPANS = "array<struct<start:int,rank:int,end:int>>"
+_MATCHES = "array<struct<start:int,end:int,value:string>>"
+BLOCK = 256
 
 
-def find_all(text: Column, pattern: str, rank: int, keep: Column | None = None, value: int = 0) -> Column:
-    """Spans of the leftmost matches of ``pattern`` that do not overlap, as
-    (start, rank, end) in characters. The texts between the matches and the
-    matches themselves, taken in turn, give the positions. ``keep`` is applied
-    to group ``value`` of each match by ``F.filter`` rules."""
+def matches(text: Column, pattern: str, value: int = 0) -> Column:
+    """The leftmost matches of ``pattern`` that do not overlap, as (start, end,
+    value) with positions in characters and ``value`` the text of that group.
+
+    The texts between the matches and the matches themselves, taken in turn,
+    give the positions. Appending copies a list, so matches are gathered a
+    block at a time: the work stays in proportion to the text.
+    """
     regex = F.lit(pattern)
     pieces = F.arrays_zip(
         F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
         F.transform(F.regexp_extract_all(text, regex, F.lit(0)), F.length).alias("width"),
         F.regexp_extract_all(text, regex, F.lit(value)).alias("value"),
     )
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
 
     def step(done: Column, piece: Column) -> Column:
         start = done["at"] + piece["gap"]
         end = start + piece["width"]
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
-        wanted = piece["width"].isNotNull() if keep is None else piece["width"].isNotNull() & keep_value(piece["value"])
-        return F.struct(F.coalesce(end, start).alias("at"), F.when(wanted, F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+        found = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
+        return F.struct(end.alias("at"), F.array_append(done["found"], found).alias("found"))
+
+    def gather(whole: Column) -> Column:
+        def block(done: Column, first: Column) -> Column:
+            nothing = F.struct(done["at"].alias("at"), F.array().cast(_MATCHES).alias("found"))
+            part = F.aggregate(F.slice(whole, first, F.lit(BLOCK)), nothing, step)
+            return bound(part, lambda p: F.struct(p["at"].alias("at"), F.array_append(done["found"], p["found"]).alias("found")))
 
-    def keep_value(found: Column) -> Column:
-        return F.length(found) >= keep
+        nothing = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_MATCHES}>").alias("found"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(whole), F.lit(BLOCK)), nothing, block, lambda done: F.flatten(done["found"]))
 
-    found = F.aggregate(pieces, nothing, step, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_SPANS))
+    # The text behind the last match ends the list without a match of its own.
+    found = bound(pieces, lambda p: gather(F.slice(p, F.lit(1), F.size(p) - 1)))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_MATCHES))
 
 
-def _pair(token: Column, at: Column) -> Column:
-    """Number of the pair of characters at ``at``; 0 stands for characters
+def _spans(found: Column, rank: int) -> Column:
+    return F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end")))
+
+
+def _pairs(token: Column) -> Column:
+    """Numbers of the pairs of neighbouring characters; 0 stands for characters
     outside the alphabet."""
+    numbers = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(ALPHABET), c))
     side = len(ALPHABET) + 1
-    return F.instr(F.lit(ALPHABET), F.substring(token, at, 1)) * side + F.instr(F.lit(ALPHABET), F.substring(token, at + 1, 1))
+    return bound(numbers, lambda n: F.transform(F.slice(n, F.lit(2), F.size(n)), lambda c, i: F.get(n, i) * side + c))
 
 
 def fit_characters(labelled: DataFrame) -> list[float]:
@@ -70,7 +85,7 @@ def fit_characters(labelled: DataFrame) -> list[float]:
     side = len(ALPHABET) + 1
     counts = (
         labelled.filter(F.length("token") > 1)
-        .select("secret", F.explode(F.transform(F.sequence(F.lit(1), F.length("token") - 1), lambda i: _pair(F.col("token"), i))).alias("pair"))
+        .select("secret", F.explode(_pairs(F.col("token"))).alias("pair"))
         .groupBy("secret", "pair")
         .count()
         .collect()
@@ -99,25 +114,26 @@ def random_stretches(token: Column, at: Column, model: list[float], threshold: f
     table = F.from_json(F.lit(json.dumps(model)), "array<double>")
     nothing = F.lit(0.0)
 
+    def state(start: Column, end: Column, pairs: Column, ratio: Column, mixed: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"), pairs.alias("pairs"), ratio.alias("ratio"), mixed.alias("mixed"))
+
     def weigh(part: Column) -> Column:
-        word, pairs = F.substring(token, part["start"] + 1, part["end"] - part["start"]), part["end"] - part["start"] - 1
-        total = bound(word, lambda w: F.aggregate(F.sequence(F.lit(1), pairs), nothing, lambda s, i: s + F.get(table, _pair(w, i))))
+        total = F.aggregate(_pairs(part["value"]), nothing, lambda s, pair: s + F.get(table, pair))
         taken = F.exists(known, lambda k: (k["start"] < at + part["end"]) & (at + part["start"] < k["end"]))
-        ratio = F.when(taken, F.lit(-math.inf)).when(pairs > 0, total).otherwise(nothing)
-        return F.struct(part["start"].alias("start"), part["end"].alias("end"), pairs.alias("pairs"), ratio.alias("ratio"))
+        return state(part["start"], part["end"], part["end"] - part["start"] - 1, F.when(taken, F.lit(-math.inf)).otherwise(total), part["value"].rlike(MIXED))
 
-    stretch = "struct<start:int,end:int,pairs:int,ratio:double>"
-    end = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit(0).alias("pairs"), F.lit(-math.inf).alias("ratio"))
-    parts = F.concat(F.transform(find_all(token, PART, 0), weigh), F.array(end))
-    none = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit(0).alias("pairs"), nothing.alias("ratio"))
+    stretch = "struct<start:int,end:int,pairs:int,ratio:double,mixed:boolean>"
+    zero, no = F.lit(0), F.lit(False)
+    parts = F.concat(F.transform(matches(token, PART), weigh), F.array(state(zero, zero, zero, F.lit(-math.inf), no)))
+    none = state(zero, zero, zero, nothing, no)
     begin = F.struct(F.array().cast(f"array<{stretch}>").alias("found"), none.alias("best"), none.alias("now"))
 
     def step(done: Column, part: Column) -> Column:
         now, best = done["now"], done["best"]
         total = now["ratio"] + part["ratio"]
         over = (total <= 0) | (total < best["ratio"] - DROP)
-        start = F.when(now["ratio"] > 0, now["start"]).otherwise(part["start"])
-        longer = F.struct(start.alias("start"), part["end"].alias("end"), (now["pairs"] + part["pairs"]).alias("pairs"), total.alias("ratio"))
+        inside = now["ratio"] > 0
+        longer = state(F.when(inside, now["start"]).otherwise(part["start"]), part["end"], now["pairs"] + part["pairs"], total, (inside & now["mixed"]) | part["mixed"])
         return F.struct(
             F.when(over & (best["ratio"] > 0), F.array_append(done["found"], best)).otherwise(done["found"]).alias("found"),
             F.when(over, none).when(total > best["ratio"], longer).otherwise(best).alias("best"),
@@ -125,8 +141,7 @@ def random_stretches(token: Column, at: Column, model: list[float], threshold: f
         )
 
     def wanted(s: Column) -> Column:
-        text = F.substring(token, s["start"] + 1, s["end"] - s["start"])
-        return (s["end"] - s["start"] >= LEAST_RANDOM) & (s["ratio"] >= s["pairs"] * threshold) & text.rlike(MIXED)
+        return (s["end"] - s["start"] >= LEAST_RANDOM) & (s["ratio"] >= s["pairs"] * threshold) & s["mixed"]
 
     found = F.filter(F.aggregate(parts, begin, step, lambda done: done["found"]), wanted)
     return F.transform(found, lambda s: F.struct((at + s["start"]).alias("start"), F.lit(len(KNOWN)).alias("rank"), (at + s["end"]).alias("end")))
@@ -156,17 +171,18 @@ def find_secrets(docs: DataFrame, model: list[float], threshold: float = 1.0) ->
     Positions count characters; ends are exclusive. A null text has none.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    known = [find_all(text, pattern, i, F.lit(LEAST_VALUE) if kind == "assign" else None, 2 if kind == "assign" else 0) for i, (kind, pattern) in enumerate(KNOWN.items())]
+    values = F.filter(matches(text, KNOWN["assign"], 2), lambda m: F.length(m["value"]) >= LEAST_VALUE)
+    known = [_spans(values if kind == "assign" else matches(text, pattern), i) for i, (kind, pattern) in enumerate(KNOWN.items())]
     names = F.array(*[F.lit(k) for k in (*KNOWN, RANDOM)])
 
-    def new(span: Column) -> Column:
-        token = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        found = bound(token, lambda t: random_stretches(t, span["start"], model, threshold, F.col("_known")))
-        return F.when(token.rlike(MIXED), found).otherwise(F.array().cast(_SPANS))
+    def new(token: Column) -> Column:
+        near = F.filter("_known", lambda k: (k["start"] < token["end"]) & (token["start"] < k["end"]))
+        found = bound(near, lambda known: random_stretches(token["value"], token["start"], model, threshold, known))
+        return F.when(token["value"].rlike(MIXED), found).otherwise(F.array().cast(_SPANS))
 
     return (
         docs.withColumn("_known", F.concat(*known))
-        .withColumn("_new", F.flatten(F.transform(find_all(text, CANDIDATE, len(KNOWN)), new)))
+        .withColumn("_new", F.flatten(F.transform(matches(text, CANDIDATE), new)))
         .withColumn(
             "secrets",
             F.transform(F.array_sort(F.concat("_known", "_new")), lambda s: F.struct(s["start"], F.get(names, s["rank"]).alias("kind"), s["end"])),
@@ -177,14 +193,14 @@ def find_secrets(docs: DataFrame, model: list[float], threshold: float = 1.0) ->
 
 def redact(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
     """``text`` with each stretch covered by ``secrets`` replaced by ``mark``."""
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
 
     def step(done: Column, span: Column) -> Column:
-        ahead = span["start"] >= done["at"]
-        out = F.when(ahead, F.concat(done["out"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit(mark))).otherwise(done["out"])
+        kept = F.concat(F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit(mark))
+        out = F.when(span["start"] >= done["at"], F.array_append(done["out"], kept)).otherwise(done["out"])
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"), out.alias("out"))
 
-    cut = F.aggregate(secrets, begin, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    cut = F.aggregate(secrets, begin, step, lambda done: F.concat(F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.length(text))))
     return F.when(F.size(secrets) > 0, cut).otherwise(text)
 
 
