@@ -65,6 +65,24 @@ def test_scan_reports_names_that_are_not_text(spark, tmp_path):
     assert sorted(os.path.basename(r.path) for r in found) == ["bad\\udcff", "good"]
 
 
+@pytest.mark.parametrize("budget", [1, 7, 20_000])
+def test_scan_of_a_deep_chain_and_a_wide_folder(spark, tmp_path, budget):
+    tree = tmp_path / "tree"
+    depth = 12 if budget < 20_000 else 200
+    bottom = tree.joinpath(*["d"] * depth)
+    bottom.mkdir(parents=True)
+    (bottom / "last").write_text("abc")
+    for i in range(30):
+        (tree / f"side{i}").mkdir()
+        (tree / f"side{i}" / "empty").touch()
+    out = str(tmp_path / "out")
+    found = scan_inventory(spark, spark.createDataFrame([(str(tree),)], "root string"), out, budget).collect()
+    want = {str(tree): ("dir", 0)} | {str(p): ("dir", 0) if p.is_dir() else ("file", p.stat().st_size) for p in tree.rglob("*")}
+    assert len(found) == len(want) and {r.path: (r.kind, r.size) for r in found} == want
+    if budget == 20_000:
+        assert sorted(os.listdir(out)) == ["step_0", "step_1"]
+
+
 def test_links_come_in_document_order(spark):
     """Rows worked out by hand: a link inside a link follows it, and only
     nodes of type ``url`` with both keys count."""
