@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stocktake.operators import drift as D
 from stocktake.operators import updates as U
+from stocktake.plans.lookup_cache import LookupCache
 from stocktake.session import fresh_dir, use_utc
 from stocktake.sources.locks import extract_locks
 from stocktake.sources.tables import read_table
@@ -68,6 +69,18 @@ def run_refresh_version_cache(
     return spark.read.parquet(out)
 
 
+def run_update_lookup_cache(spark: SparkSession, tables_dir: str, path: str | None = None, parts: int = 64) -> DataFrame:
+    """Store the lookup cache by partitions, look up what the newest watchlists
+    need and the cache lacks, writing only the partitions that change, and
+    return the fresh rows. For caches too large to be written anew each time;
+    later refreshes go through ``LookupCache.open``."""
+    keys = D.needed_keys(D.watch_entries(_latest(spark, tables_dir)))
+    catalog = read_table(spark, tables_dir, "pkg_catalog").select(*D.KEY, "version")
+    cache = LookupCache.create(read_table(spark, tables_dir, "version_cache"), path or fresh_dir(spark, "lookup_cache"), parts)
+    cache.refresh(keys, lambda missing: missing.join(catalog, D.KEY))
+    return cache.read()
+
+
 def run_drift_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.drift_summary(cached_drift_rows(spark, tables_dir)).select(
         "env_id", "branch", "revision_age", "packages", "outdated", "hits", "misses", "hit_rate_pct"
