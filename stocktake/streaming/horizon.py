@@ -1,37 +1,35 @@
 """Clipboard history with a horizon, kept in bounded streaming state.
 
-A text is listed again once it was not copied for longer than the horizon. Each
-owner's text has its own state: the spans of time in which it was copied, each
-from a first copy to a last one with no longer pause between. Events may come
-late by ``delay``; then the watermark has passed, a span's first copy can no
-longer change, and it is listed. A timer clears the state of a text once no
-event can touch its last span any more. So the state holds the texts of the last
-``delay`` and ``horizon`` only, however long the stream runs.
+A text is listed again once it was not copied for longer than the horizon. The
+times in which an owner copied a text, with no longer pause between, are a
+session window; its first copy is the entry. Events may come late by ``delay``;
+then the watermark has passed, a window that is over can no longer change, and
+its entry is appended and its state dropped. So the state holds the texts of the
+last ``delay`` and ``horizon`` only, however long the stream runs. Entries of
+windows that are still open are read from that state.
 
 The result does not depend on how events are split into batches or in which
-order they come, as long as none is later than ``delay``. Copies that come later
-than that, or have no time, count for nothing; Spark reports how many rows the
+order they come, as long as none is later than ``delay``. Copies without a time
+count for nothing. Later copies are dropped, or, if they are less than a horizon
+later than that, they may be listed once more; Spark reports how many rows the
 watermark dropped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stocktake.functions.text import strip_chars
 
 LISTED = "owner string, text string, seq long, ts timestamp"
-# A span: microseconds of its first and last copy, number of the first, and 1 once it is listed.
-STATE = "owner string, text string, spans array<array<long>>"
 
 
 def merged(spans: list[list[int]], horizon: int) -> list[list[int]]:
-    """Join spans with no more than ``horizon`` between them."""
+    """Join spans with no more than ``horizon`` between them: the rule of the
+    session windows for one text. A span is the time of its first and last copy,
+    the number of the first, and 1 once it is listed."""
     out: list[list[int]] = []
     for since, until, seq, listed in sorted(spans):
         if out and since - out[-1][1] <= horizon:
@@ -49,40 +47,16 @@ def _microseconds(interval: str) -> int:
 def bounded_history(events: DataFrame, horizon: str = "6 hours", delay: str = "6 hours") -> DataFrame:
     """(owner, text, seq, ts) of the first copy in each span, for a stream of
     clipboard ``events``."""
-    gap = _microseconds(horizon)
     copies = events.filter("action = 'copy' AND ts IS NOT NULL").select("owner", "seq", F.col("ts").cast("timestamp").alias("ts"), strip_chars(F.col("content")).alias("text"))
-    copies = copies.filter("text != ''").withWatermark("ts", delay).withColumn("text_id", F.sha2("text", 256))
-
-    def judge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        owner, text, spans = state.get if state.exists else (None, None, [])
-        spans = [list(s) for s in spans]
-        if not state.hasTimedOut:
-            for rows in batches:
-                at = rows["ts"].astype("datetime64[us]").astype("int64")
-                spans += [[t, t, n, 0] for t, n in zip(at.tolist(), rows["seq"].tolist(), strict=True)]
-                owner, text = rows["owner"].iloc[0], rows["text"].iloc[0]
-        now = state.getCurrentWatermarkMs()
-        spans, new = merged(spans, gap), []
-        for span in spans:
-            if not span[3] and span[0] < now * 1000:
-                span[3] = 1
-                new.append((owner, text, span[2], pd.Timestamp(span[0], unit="us")))
-        spans = [s for s in spans if s[1] + gap >= now * 1000]
-        if spans:
-            state.update((owner, text, spans))
-            due = min(s[1] + gap if s[3] else s[0] for s in spans) // 1000 + 1
-            state.setTimeoutTimestamp(max(due, now + 1))
-        elif state.exists:
-            state.remove()
-        if new:
-            yield pd.DataFrame(new, columns=["owner", "text", "seq", "ts"])
-
-    return copies.groupBy("owner", "text_id").applyInPandasWithState(judge, LISTED, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    # Watermarks are whole milliseconds; one more keeps a window for a copy that is late by all of ``delay``.
+    copies = copies.filter("text != ''").withWatermark("ts", f"{_microseconds(delay) // 1000 + 1} milliseconds")
+    span = F.session_window("ts", f"{_microseconds(horizon)} microseconds")
+    first = F.min(F.struct("ts", "seq", "text")).alias("first")
+    return copies.groupBy("owner", F.sha2("text", 256).alias("text_id"), span).agg(first).select("owner", "first.text", "first.seq", "first.ts")
 
 
 def open_spans(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """What a stopped stream would list next: first copies that are newer than
-    its watermark, read from the state in its checkpoint."""
-    state = spark.read.format("statestore").load(checkpoint).select("value.groupState.*")
-    spans = state.select("owner", "text", F.explode("spans").alias("span")).filter(F.col("span")[3] == 0)
-    return spans.select("owner", "text", F.col("span")[2].alias("seq"), F.timestamp_micros(F.col("span")[0]).alias("ts"))
+    """What a stopped stream would list next: first copies in windows that the
+    watermark has not passed, read from the state in its checkpoint."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("value.owner", "value.min.text", "value.min.seq", "value.min.ts")

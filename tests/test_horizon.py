@@ -5,8 +5,9 @@ import datetime as dt
 import random
 import tempfile
 
+from stocktake.sources.tables import stream_table
 from stocktake.streaming import jobs
-from stocktake.streaming.horizon import merged
+from stocktake.streaming.horizon import bounded_history, merged
 
 START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 SCHEMA = "owner string, seq long, ts timestamp, action string, content string"
@@ -50,3 +51,21 @@ def test_same_entries_as_the_history_without_bound(spark, small_dir):
     bounded = jobs.run_bounded_history(spark, small_dir)
     whole = jobs.run_dedup_history_horizon(spark, small_dir)
     assert bounded.exceptAll(whole).count() == 0 and whole.exceptAll(bounded).count() == 0
+
+
+def test_spans_are_joined_without_python_per_text(spark, small_dir):
+    events = stream_table(spark, small_dir, "clip_events")
+    plan = bounded_history(events)._jdf.queryExecution().analyzed().toString()
+    assert "PandasWithState" not in plan and "session_window" in plan
+
+
+def test_batches_and_pauses_follow_the_rule(spark):
+    # Made-up copies of three texts in steps of half an hour, up to 5 hours late.
+    draw = random.Random(2)
+    copies = [(i, draw.randrange(400) / 2, draw.choice("abc")) for i in range(60)]
+    copies.sort(key=lambda c: c[1] + draw.uniform(0, 5))
+    want = []
+    for text in "abc":
+        spans = merged([[int(h * 2), int(h * 2), n, 0] for n, h, t in copies if t == text], 12)
+        want += [(text, s[2]) for s in spans]
+    assert _run(spark, [copies[:25], copies[25:40], copies[40:]])[0] == sorted(want)
