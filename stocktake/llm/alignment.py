@@ -7,9 +7,10 @@ byte, a group of tokens ends that says the same on both sides. Tokens of one
 group are linked. Links counted over the whole corpus tell which id of one
 vocabulary stands for which of the other.
 
-A block of documents is tokenized once and stored with its links. Spark sums up
-how many documents hold each pair of ids, and each block gets the sums of its
-own pairs back.
+A block of documents is tokenized once and stored with its links, in a row for
+each document: writers and sorts hold a number of rows in memory, so a row must
+not grow with its block. Spark sums up how many documents hold each pair of ids,
+and each block gets the sums of its own pairs back.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from hashlib import sha256
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,11 +34,11 @@ from stocktake.llm.tokenizers import byte_tokenizer, piece_bytes, piece_tokenize
 
 # Characters that are aligned at once, and that a stored block holds; a longer text is a block of its own.
 AT_ONCE = 1 << 20
-PER_BLOCK = 1 << 24
+PER_BLOCK = 1 << 22
 # Groups with more links than this list their distinct ids first.
 MANY = 1 << 12
 DOCUMENT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
-BLOCK = f"documents array<struct<{DOCUMENT}, pairs long>>, pairs array<struct<a int, b int, documents int>>, held array<int>, times array<long>"
+BLOCK = f"block long, {DOCUMENT}, pairs array<struct<a int, b int, documents int>>, held array<int>, times array<long>"
 LINKS = f"{DOCUMENT}, n_best long, count_sum long"
 
 
@@ -174,25 +177,26 @@ def _batches(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[li
         yield ids, texts
 
 
-def _lists(columns: dict[str, pa.Array]) -> pa.RecordBatch:
-    """One row that holds each column as a list."""
-    return pa.record_batch([pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in columns.values()], names=list(columns))
-
-
-def _block(rows: list[tuple], pairs: np.ndarray, times: np.ndarray, wide: int) -> pa.RecordBatch:
-    """One row for all documents of a block: their own values, the distinct
-    pairs of ids, in how many of the documents each is linked, and for each
-    document which of them it holds, how many times."""
+def _block(number: int, rows: list[tuple], pairs: np.ndarray, times: np.ndarray, sizes: list[int], wide: int) -> pa.RecordBatch:
+    """The documents of a block, one row for each: its own values and which of
+    the block's distinct pairs of ids it holds, how many times. The first row
+    also lists these pairs, and in how many of the documents each is linked."""
     known, documents = distinct(pairs)
-    names = [part.split()[0] for part in DOCUMENT.split(", ")] + ["pairs"]
+    names = [part.split()[0] for part in DOCUMENT.split(", ")]
     values = [pa.array(v, pa.string() if n == "groups_sha256" else pa.int64()) for n, v in zip(names, zip(*rows, strict=True), strict=True)]
     counted = [pa.array(x.astype(np.int32)) for x in (known // wide, known % wide, documents)]
-    return _lists({
-        "documents": pa.StructArray.from_arrays(values, names),
-        "pairs": pa.StructArray.from_arrays(counted, ["a", "b", "documents"]),
-        "held": pa.array(np.searchsorted(known, pairs).astype(np.int32)),
-        "times": pa.array(times),
-    })
+    in_first = pa.array([0] + [len(known)] * len(rows), pa.int32())
+    edges = pa.array(np.cumsum([0, *sizes]).astype(np.int32))
+    return pa.record_batch(
+        [
+            pa.array([number] * len(rows), pa.int64()),
+            *values,
+            pa.ListArray.from_arrays(in_first, pa.StructArray.from_arrays(counted, ["a", "b", "documents"])),
+            pa.ListArray.from_arrays(edges, pa.array(np.searchsorted(known, pairs).astype(np.int32))),
+            pa.ListArray.from_arrays(edges, pa.array(times)),
+        ],
+        names=["block", *names, "pairs", "held", "times"],
+    )
 
 
 def aligned_blocks(docs: DataFrame, ranks_file: str, model_file: str) -> DataFrame:
@@ -201,23 +205,26 @@ def aligned_blocks(docs: DataFrame, ranks_file: str, model_file: str) -> DataFra
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = vocabularies(ranks_file, model_file)
         wide = len(both.width_b)
-        rows, pairs, times, size = [], [], [], 0
+        number = TaskContext.get().partitionId() << 33
+        rows, pairs, times, sizes, size = [], [], [], [], 0
         for ids, texts in _batches(batches, AT_ONCE):
             some = Aligned(both, texts)
             document, pair, count = some.links()
             size_a, size_b = some.sizes
             values = [np.diff(some.from_a), np.diff(some.from_b), some.per_document(np.ones_like(size_a)), some.per_document(size_a * size_b)]
-            rows += zip(ids, *(v.tolist() for v in values), some.digests(), np.bincount(document, minlength=len(ids)).tolist(), strict=True)
+            rows += zip(ids, *(v.tolist() for v in values), some.digests(), strict=True)
+            sizes += np.bincount(document, minlength=len(ids)).tolist()
             pairs.append(pair)
             times.append(count)
             size += sum(len(t or "") for t in texts)
             if size >= PER_BLOCK:
-                yield _block(rows, np.concatenate(pairs), np.concatenate(times), wide)
-                rows, pairs, times, size = [], [], [], 0
+                yield _block(number, rows, np.concatenate(pairs), np.concatenate(times), sizes, wide)
+                number += 1
+                rows, pairs, times, sizes, size = [], [], [], [], 0
         if rows:
-            yield _block(rows, np.concatenate(pairs), np.concatenate(times), wide)
+            yield _block(number, rows, np.concatenate(pairs), np.concatenate(times), sizes, wide)
 
-    return written(docs.select("doc_id", "text").mapInArrow(align, BLOCK).withColumn("block", F.monotonically_increasing_id()), "aligned")
+    return written(docs.select("doc_id", "text").mapInArrow(align, BLOCK), "aligned")
 
 
 def linked_ids(blocks: DataFrame) -> DataFrame:
@@ -247,12 +254,12 @@ def align_documents(docs: DataFrame, ranks_file: str, model_file: str) -> DataFr
     def weigh(block: pa.Table, known: pa.Table) -> pa.Table:
         known = known.sort_by([("a", "ascending"), ("b", "ascending")])
         held, times = (np.asarray(block.column(c).combine_chunks().flatten(), np.int64) for c in ("held", "times"))
-        documents = pa.Table.from_struct_array(block.column("documents").combine_chunks().flatten())
-        edges = np.concatenate([[0], np.cumsum(documents.column("pairs"))]).astype(np.int64)
+        documents = block.select([part.split()[0] for part in DOCUMENT.split(", ")])
+        edges = np.concatenate([[0], np.cumsum(pc.list_value_length(block.column("held")))]).astype(np.int64)
         for name, value in (("n_best", "best"), ("count_sum", "documents")):
             sums = np.concatenate([[0], np.cumsum(times * np.asarray(known.column(value), np.int64)[held])])
             documents = documents.append_column(name, pa.array(sums[edges[1:]] - sums[edges[:-1]]))
-        return documents.drop_columns(["pairs"])
+        return documents
 
     return blocks.drop("pairs").groupBy("block").cogroup(answers.groupBy("asking")).applyInArrow(weigh, LINKS)
 

@@ -84,3 +84,10 @@ def test_a_million_spaces(spark):
     docs = spark.createDataFrame([(1, "a" + " " * 2_000_000 + "b")], "doc_id long, text string")
     row = alignment.align_documents(docs, *FILES).first()
     assert row.n_a > 0 and row.n_groups > 0
+
+
+def test_stored_rows_do_not_grow_with_their_block(spark):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").coalesce(1)
+    rows = alignment.aligned_blocks(docs, *FILES).collect()
+    assert len(rows) == len(TEXTS) and len({r.block for r in rows}) == 1
+    assert sum(len(r.pairs) > 0 for r in rows) == 1
