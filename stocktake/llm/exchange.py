@@ -49,6 +49,17 @@ def batch_of(table: pa.Table) -> int:
     return table.column("batch")[0].as_py()
 
 
+def by_place(values: np.ndarray) -> bytes:
+    """Numbers with their lowest bytes first, then all second bytes and so on:
+    the high bytes of small numbers are equal, which Spark then compresses."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def from_places(data: bytes, kind: type) -> np.ndarray:
+    places = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(places.T).view(kind).ravel()
+
+
 class Route:
     """The bucket of each key, and where a key stands in its bucket's value."""
 
@@ -60,10 +71,11 @@ class Route:
 
     def ask(self, batch: int, kind: int, keys: np.ndarray, extra: np.ndarray | None = None, owners: np.ndarray | None = None) -> pa.RecordBatch:
         planes = [None if p is None else p[self.order] for p in (keys, extra, owners)]
+        packed = (np.ndarray.tobytes, np.ndarray.tobytes, by_place)
         rows: list[list] = [[], [], [], []]
         for b in np.flatnonzero(np.diff(self.offset)):
             lo, hi = self.offset[b], self.offset[b + 1]
-            for out, value in zip(rows, (int(b), *(None if p is None else p[lo:hi].tobytes() for p in planes)), strict=True):
+            for out, value in zip(rows, (int(b), *(None if p is None else pack(p[lo:hi]) for pack, p in zip(packed, planes, strict=True))), strict=True):
                 out.append(value)
         n = len(rows[0])
         return pa.table(
@@ -76,7 +88,7 @@ class Route:
         kinds, buckets = table.column("kind").to_pylist(), table.column("bucket").to_pylist()
         for i, (k, b) in enumerate(zip(kinds, buckets, strict=True)):
             if k == kind:
-                at = np.frombuffer(table.column("at")[i].as_py(), np.uint32)
+                at = from_places(table.column("at")[i].as_py(), np.uint32)
                 detail = table.column("detail")[i].as_py()
                 yield self.order[self.offset[b] + at], np.frombuffer(detail or b"", np.uint8)
 
@@ -103,12 +115,15 @@ class Asked:
     def plane(self, name: str, kind: type) -> np.ndarray:
         return np.concatenate([np.frombuffer(k, kind) for k in self.table.column(name).to_pylist()])
 
+    def owners(self) -> np.ndarray:
+        return np.concatenate([from_places(k, np.int64) for k in self.table.column("owners").to_pylist()])
+
     def answer(self, chosen: np.ndarray, kind: int, detail: np.ndarray | None = None) -> pa.Table:
         """Name the ``chosen`` entries (ascending) to the batches that sent
-        them; ``detail`` holds one byte for each."""
+        them; ``detail`` holds one byte or one row of bytes for each."""
         cut = np.searchsorted(chosen, np.append(self.start, len(self.keys)))
         rows = [
-            (b, kind, self.bucket, (chosen[lo:hi] - s).astype(np.uint32).tobytes(), None if detail is None else detail[lo:hi].tobytes())
+            (b, kind, self.bucket, by_place((chosen[lo:hi] - s).astype(np.uint32)), None if detail is None else detail[lo:hi].tobytes())
             for b, s, lo, hi in zip(self.batch, self.start, cut[:-1], cut[1:], strict=True)
             if hi > lo
         ]
@@ -156,7 +171,7 @@ def ask_texts(batch: int, kind: int, route: Route, buf: np.ndarray, start: np.nd
     at = np.repeat(start - cut[:-1], width) + np.arange(cut[-1])
     data = buf[at]
     rows = [
-        (int(b), data[cut[lo] : cut[hi]].tobytes(), width[lo:hi].astype(np.uint32).tobytes(), owners[lo:hi].tobytes())
+        (int(b), data[cut[lo] : cut[hi]].tobytes(), width[lo:hi].astype(np.uint32).tobytes(), by_place(owners[lo:hi]))
         for b in np.flatnonzero(np.diff(route.offset))
         for lo, hi in [(route.offset[b], route.offset[b + 1])]
     ]

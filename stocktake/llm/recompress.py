@@ -108,7 +108,7 @@ class Batch:
 
 def _answer_windows(table: pa.Table) -> pa.Table:
     asked = Asked(table, U)
-    two, owner = asked.plane("extra", np.uint32), asked.plane("owners", np.int64)
+    two, owner = asked.plane("extra", np.uint32), asked.owners()
     order = np.lexsort((two, asked.keys))
     first, run = equal_runs(asked.keys[order], two[order])
     owner = owner[order]

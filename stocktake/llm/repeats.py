@@ -2,12 +2,17 @@
 
 Every window of ``length`` bytes is assigned to an anchor, the 16-byte string
 in it with the smallest hash, so equal windows have equal anchors wherever they
-occur. Windows that follow each other with one anchor form a fragment. Batches
-of documents first learn which anchors occur elsewhere, then which whole
-fragments an earlier document has. Only fragments that share an anchor but
-differ, the edges of copied passages, are sent as text; their shards get a
-suffix array by induced sorting, and permuted common prefixes show which
-windows are equal.
+occur. Windows that follow each other with one anchor form a fragment. Every
+window also holds half of its other bytes on the left or on the right of its
+anchor, so fragments with a common window agree in the anchor with that many
+bytes on one side. Batches of documents first learn which of these sides occur
+elsewhere, then which whole fragments an earlier document has. Only fragments
+that share a side but differ, the edges of copied passages, are sent as text;
+their shards get a suffix array by induced sorting, and permuted common prefixes
+show which windows are equal.
+
+An anchor alone is short enough to be a common phrase. The larger a corpus is,
+the more of its anchors occur twice, while sides stay rare outside of copies.
 """
 
 from __future__ import annotations
@@ -24,7 +29,7 @@ from stocktake.llm.exchange import Asked, Route, answer_shared, ask, ask_texts,
 from stocktake.llm.suffixes import shares_prefix, suffix_array
 
 _GRAM = 16
-_ANCHORS, _COPIES, _EDGES = 1, 2, 3
+_SIDES, _COPIES, _EDGES = 1, 2, 3
 _COPIED, _NEEDED = 1, 2
 KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
@@ -36,10 +41,12 @@ class Fragments:
     anchor: np.ndarray
     content: np.ndarray
     text: np.ndarray  # number of the text
+    sides: np.ndarray  # anchor with the bytes on its left and on its right, 0 where no window holds these
 
 
 def fragments(t: Texts, length: int) -> Fragments:
     choices = length - _GRAM + 1
+    half = choices // 2
     parts: list[tuple[np.ndarray, ...]] = []
     for lo, hi in t.slices():
         a, b = t.start[lo], t.end[hi - 1]
@@ -68,10 +75,15 @@ def fragments(t: Texts, length: int) -> Fragments:
         real = anchor[first] >= 0
         first, windows = first[real], windows[real]
         content = mix(stretch(sums, first, first + windows + length - 1) + windows.astype(U))
-        parts.append((first + a, windows, gram[anchor[first]], content, np.searchsorted(t.start[lo:hi] - a, first, "right") - 1 + lo))
+        at = anchor[first]
+        left, right = at - half >= first, at + _GRAM + half <= first + windows + length - 1
+        sides = np.zeros((len(at), 2), U)
+        sides[left, 0] = mix(stretch(sums, at[left] - half, at[left] + _GRAM))
+        sides[right, 1] = mix(stretch(sums, at[right], at[right] + _GRAM + half) + U(1))
+        parts.append((first + a, windows, gram[at], content, np.searchsorted(t.start[lo:hi] - a, first, "right") - 1 + lo, sides))
     if not parts:
         none = np.zeros(0, np.int64)
-        return Fragments(none, none, none.astype(U), none.astype(U), none)
+        return Fragments(none, none, none.astype(U), none.astype(U), none, np.zeros((0, 2), U))
     return Fragments(*(np.concatenate(p) for p in zip(*parts, strict=True)))
 
 
@@ -81,16 +93,18 @@ class Batch:
     def __init__(self, table: pa.Table, length: int):
         self.number, self.ids, self.texts = batch_of(table), ids(table), texts(table.column("text"))
         self.found = fragments(self.texts, length)
-        self.anchors, self.times = distinct(self.found.anchor)
-        self.by_anchor = Route(self.anchors, self.buckets)
+        self.sides, self.times = distinct(self.found.sides[self.found.sides > 0])
+        self.by_side = Route(self.sides, self.buckets)
 
     buckets = 1
 
     def copies(self, known: pa.Table) -> None:
-        """Distinct fragments whose anchor occurs twice or more, each with the
-        smallest id that has it here."""
-        again = self.by_anchor.marked(known, _ANCHORS) | (self.times > 1)
-        self.chosen = np.flatnonzero(again[positions(self.anchors, self.found.anchor)])
+        """Distinct fragments with a side that occurs twice or more, each with
+        the smallest id that has it here."""
+        again = self.by_side.marked(known, _SIDES) | (self.times > 1)
+        there = self.found.sides > 0
+        there[there] = again[positions(self.sides, self.found.sides[there])]
+        self.chosen = np.flatnonzero(there.any(axis=1))
         content, owner = self.found.content[self.chosen], self.ids[self.found.text[self.chosen]]
         order = np.lexsort((owner, content))
         first, run = equal_runs(content[order])
@@ -111,16 +125,15 @@ class Batch:
 
 def _answer_copies(table: pa.Table) -> pa.Table:
     asked = Asked(table, U)
-    anchor, owner = asked.plane("extra", np.uint32), asked.plane("owners", np.int64)
-    order = np.lexsort((owner, asked.keys, anchor))
-    first, run = equal_runs(anchor[order], asked.keys[order])
-    of_anchor, _ = equal_runs(anchor[order])
-    several = np.repeat(np.diff(np.append(np.searchsorted(first, of_anchor), len(first))) > 1, np.diff(np.append(of_anchor, len(order))))
+    sides, owner = asked.plane("extra", np.uint32).reshape(-1, 2), asked.owners()
+    order = np.lexsort((owner, asked.keys))
+    first, run = equal_runs(asked.keys[order])
     detail = np.zeros(len(order), np.uint8)
-    later = owner[order] > owner[order][first][run]
-    leads = np.zeros(len(order), bool)
-    leads[first] = True
-    detail[order] = np.where(later, _COPIED, np.where(leads & several, _NEEDED, 0))
+    detail[order[owner[order] > owner[order][first][run]]] = _COPIED
+    leads = order[first]
+    for side in sides[leads].T:
+        values, times = distinct(side)
+        detail[leads[(side > 0) & (times[positions(values, side)] > 1)]] = _NEEDED
     chosen = np.flatnonzero(detail)
     return asked.answer(chosen, _COPIES, detail[chosen])
 
@@ -143,11 +156,14 @@ def earlier_windows(text: np.ndarray, width: np.ndarray, owner: np.ndarray, leng
 
 
 def _answer_edges(length: int, table: pa.Table) -> pa.Table:
-    width, owner = (np.concatenate([np.frombuffer(v, kind) for v in table.column(name).to_pylist()]) for name, kind in (("extra", np.uint32), ("owners", np.int64)))
-    text = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint8)
-    string, offset = earlier_windows(text, width.astype(np.int64), owner, length)
+    """Windows that earlier documents have, as runs: the offset of the first
+    one in its string and how many follow each other."""
     entries = Asked(table.set_column(table.column_names.index("keys"), "keys", table.column("extra")))
-    return entries.answer(string, _EDGES, offset.astype(np.uint8))
+    text = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint8)
+    string, offset = earlier_windows(text, entries.keys.astype(np.int64), entries.owners(), length)
+    first, _ = equal_runs(string, offset - np.arange(len(offset)))
+    runs = np.column_stack([offset[first], np.diff(np.append(first, len(offset)))])
+    return entries.answer(string[first], _EDGES, runs.astype(np.uint8))
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -170,15 +186,15 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         Batch.buckets = buckets
         return Batch(table, length)
 
-    def ask_anchors(table: pa.Table) -> pa.Table:
+    def ask_sides(table: pa.Table) -> pa.Table:
         b = prepare(table)
-        return b.by_anchor.ask(b.number, _ANCHORS, b.anchors.astype(np.uint32))
+        return b.by_side.ask(b.number, _SIDES, b.sides.astype(np.uint32))
 
     def ask_copies(table: pa.Table, known: pa.Table) -> pa.Table:
         b = prepare(table)
         b.copies(known)
         f = b.found
-        return b.by_copy.ask(b.number, _COPIES, f.content[b.one], f.anchor[b.one].astype(np.uint32), b.owner)
+        return b.by_copy.ask(b.number, _COPIES, f.content[b.one], f.sides[b.one].astype(np.uint32), b.owner)
 
     def ask_edges(table: pa.Table, known: pa.Table) -> pa.Table:
         b = prepare(table)
@@ -200,12 +216,13 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         open_at = np.flatnonzero(~whole & (place[b.each] >= 0))
         open_at = open_at[np.argsort(place[b.each[open_at]], kind="stable")]
         edge = place[b.each[open_at]]
-        for at, offset in b.by_edge.answers(known, _EDGES):
+        for at, runs in b.by_edge.answers(known, _EDGES):
+            offset, windows = runs.reshape(-1, 2).astype(np.int64).T
             lo, hi = np.searchsorted(edge, at, "left"), np.searchsorted(edge, at, "right")
             times = hi - lo
             entry = np.repeat(lo - np.cumsum(times) + times, times) + np.arange(times.sum())
             start.append(f.first[b.chosen[open_at[entry]]] + np.repeat(offset, times))
-            end.append(start[-1] + length)
+            end.append(start[-1] + np.repeat(windows, times) + length - 1)
         size = len(t.buf) + 1
         depth = np.bincount(np.concatenate(start), minlength=size).astype(np.int32) - np.bincount(np.concatenate(end), minlength=size).astype(np.int32)
         gone = np.cumsum(depth, dtype=np.int32)[:-1] > 0
@@ -221,10 +238,10 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
         )
 
-    anchors = ask(batched, ask_anchors, answer_shared)
-    copies = ask(batched, ask_copies, _answer_copies, anchors)
-    edges = ask(batched, ask_edges, lambda table: _answer_edges(length, table), anchors.unionAll(copies))
-    return with_answers(batched, anchors.unionAll(copies).unionAll(edges), cut, KEPT)
+    sides = ask(batched, ask_sides, answer_shared)
+    copies = ask(batched, ask_copies, _answer_copies, sides)
+    edges = ask(batched, ask_edges, lambda table: _answer_edges(length, table), sides.unionAll(copies))
+    return with_answers(batched, sides.unionAll(copies).unionAll(edges), cut, KEPT)
 
 
 def removal_digests(docs: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from stocktake.llm import recompress, repeats
@@ -66,3 +67,16 @@ def test_suffix_array_orders_by_prefix(letters):
     assert sorted(order) == list(range(1500))
     prefixes = [data[i : i + 50] for i in order]
     assert prefixes == sorted(prefixes)
+
+
+def test_common_phrases_are_not_sent_as_text(spark):
+    """Made-up texts that share a phrase shorter than a window and nothing else."""
+    rng = random.Random(4)
+    phrase = " as a matter of fact and of principle "
+    noise = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=60))
+    rows = [(i, "".join(noise() + phrase[:26] for _ in range(5))) for i in range(40)]
+    table = pa.table({"batch": [0] * 40, "doc_id": [r[0] for r in rows], "text": [r[1] for r in rows]})
+    batch = repeats.Batch(table, 50)
+    batch.copies(pa.table({"kind": pa.array([], pa.int32()), "bucket": pa.array([], pa.int32()), "at": pa.array([], pa.binary()), "detail": pa.array([], pa.binary())}))
+    assert len(batch.found.first) > 500 and len(batch.chosen) == 0
+    assert {r.n_removed for r in repeats.removal_digests(_df(spark, rows)).collect()} == {0}
